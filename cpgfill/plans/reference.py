@@ -1,0 +1,40 @@
+"""Plain-SQL statements of what the jobs compute, used to test them on small data.
+
+Each statement runs over the input tables registered as views under their own
+names. The shared gap-filling chain lives in ``sql/gap_chain.sql``; a statement for
+one table of that chain selects from the common table expression of that name.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+# Tables of the chain whose statement is the chain itself.
+CHAIN_TABLES = ["latest_calls", "collapse_strands", "observed_sites", "usable_sites", "aligned_sites",
+                "missing_sites_fast", "missing_sites_ml", "fast_impute_run"]
+
+
+@cache
+def _read(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def chain_sql(final_select: str) -> str:
+    """The gap-filling chain followed by a final SELECT over its tables."""
+    return _read("gap_chain") + "\n" + final_select
+
+
+def statement(name: str) -> str:
+    """The full SQL statement for one table or report."""
+    if name in CHAIN_TABLES:
+        return chain_sql(f"SELECT * FROM {name}")
+    return chain_sql(_read(name))
+
+
+def available() -> list[str]:
+    """Names that have a statement."""
+    extra = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "gap_chain")
+    return CHAIN_TABLES + extra
