@@ -29,13 +29,13 @@ def coverage_caps(sites: DataFrame, value: str = "total_coverage", permille: int
     """One row per sample: ``n`` (non-null values), the exact nearest-rank cap and the
     largest value. Samples whose values are all null get no row."""
     hist = coverage_histogram(sites, value)
-    n = F.max("cum_sites").over(Window.partitionBy("source_sample"))
-    ranked = hist.withColumn("n", n).withColumn(
-        "k", F.expr(f"({int(permille)} * (n - 1) + 500) div 1000"))
+    whole = Window.partitionBy("source_sample")
+    ranked = (hist.withColumn("n", F.max("cum_sites").over(whole))
+              .withColumn("max_coverage", F.max("total_coverage").over(whole))
+              .withColumn("k", F.expr(f"({int(permille)} * (n - 1) + 500) div 1000")))
     chosen = ranked.where((F.col("cum_sites") - F.col("n_sites") <= F.col("k")) & (F.col("k") < F.col("cum_sites")))
-    maxes = hist.groupBy("source_sample").agg(F.max("total_coverage").alias("max_coverage"))
-    return (chosen.select("source_sample", F.col("n").alias("n_sites"), F.col("total_coverage").alias("cap"))
-            .join(maxes, "source_sample"))
+    return chosen.select("source_sample", F.col("n").alias("n_sites"), F.col("total_coverage").alias("cap"),
+                         "max_coverage")
 
 
 def with_cap(sites: DataFrame, caps: DataFrame, value: str = "total_coverage") -> DataFrame:
