@@ -102,13 +102,15 @@ def aligned_sites(usable: DataFrame, observed: DataFrame, samples: Sequence[str]
 
 
 def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *, min_coverage: int = 10,
-              neighbours_before_mask: bool = False, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+              neighbours_before_mask: bool = False, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+              keep: Sequence[str] = ()) -> DataFrame:
     """Aligns, masks unreliable sites and finds every row's nearest anchors.
 
     Fast mode (default): the mask comes first and anchors are the sites whose masked
     value is not null. With ``neighbours_before_mask`` (the machine-learning variant)
     every observed value is an anchor, so a masked site is its own neighbour, and the
-    unmasked value is kept as ``methylation``.
+    unmasked value is kept as ``methylation``. ``keep`` names extra grid columns to
+    keep (``site_id``, or the bucket column for reports that group by site).
     """
     sites_b = bucketed(usable, bucket_width)
     obs_b = bucketed(observed, bucket_width)
@@ -135,4 +137,14 @@ def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *,
         filled = filled.withColumn("methylation", F.col("avg"))
     return filled.withColumn("avg", masked_avg).select(
         "source_sample", "chr", "start", "end", "strand", "avg", *extra, "sample", "total_coverage", "over",
-        "b_start", "f_start", "b_meth", "f_meth", "b_dist", "f_dist")
+        "b_start", "f_start", "b_meth", "f_meth", "b_dist", "f_dist", *keep)
+
+
+def usable_observations(usable: DataFrame, observed: DataFrame,
+                        bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Observed sites that lie on the usable site list, with their position bucket.
+
+    The anchors of every sample come from these rows alone, so reports over anchors
+    never need the samples-by-sites grid.
+    """
+    return observations_on_list(bucketed(usable, bucket_width), bucketed(observed, bucket_width))

@@ -130,3 +130,32 @@ def nearest_anchors(rows: DataFrame, *, series: Sequence[str], bucket: str, pos:
             .withColumn("_b_src", pt).withColumn("_f_src", pt).drop("_is_anchor"))
     stream = body.unionByName(carries, allowMissingColumns=True)
     return finish(fill_window(stream, series, bucket, inclusive), pos, names)
+
+
+def ordinal_in_series(rows: DataFrame, *, series: Sequence[str], bucket: str, pos: str,
+                      name: str = "ordinal") -> DataFrame:
+    """Numbers the rows of each series 1, 2, ... by position, without a whole-series window.
+
+    Rows are numbered within their bucket; each bucket's offset is the number of rows
+    in earlier buckets of the series, a running sum over the per-bucket counts.
+    """
+    counts = rows.groupBy(*series, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    ws = Window.partitionBy(*series).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*series, bucket, F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*series, bucket).orderBy(pos))
+    return (rows.withColumn("_local", local).join(offsets, [*series, bucket])
+            .withColumn(name, F.col("_local") + F.col("_offset")).drop("_local", "_offset"))
+
+
+def top_k(rows: DataFrame, *, group: Sequence[str], order: Sequence, k: int, split: Sequence[str],
+          name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, ranked 1..k, in two exact steps.
+
+    Each (group, split) part first keeps its own first ``k`` rows; the group's top
+    ``k`` is among those, so the second, per-group ranking sees at most ``k`` rows per
+    part instead of the whole group.
+    """
+    first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy(*group, *split).orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_r"))
+    return (first.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+            .where(F.col(name) <= k))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cpgfill.functions.columns import SEX_CHROMOSOMES
+from cpgfill.functions import bucket_of
+from cpgfill.functions.columns import DEFAULT_BUCKET_WIDTH, SEX_CHROMOSOMES
+from cpgfill.operators import neighbours as nb
 
 SITE_RULES = ["duplicate_position", "width", "prefixed_chr", "overlap"]
 
@@ -24,40 +26,47 @@ def usable_sites(sites: DataFrame, excluded: DataFrame | None = None,
     return keep.select("site_id", "chr", "start", "end")
 
 
-def site_list_problems(sites: DataFrame) -> DataFrame:
+def neighbouring_positions(sites: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Each distinct listed position with the previous and next listed position of its chromosome.
+
+    Uses the bucketed neighbour search, so no task holds a whole chromosome.
+    """
+    pos = (sites.select("chr", "start").distinct()
+           .withColumn("_bkt", bucket_of("start", bucket_width)))
+    found = nb.nearest_anchors(pos, series=("chr",), bucket="_bkt", pos="start", value="start",
+                               is_anchor=F.lit(True), inclusive=False,
+                               names={"b_start": "prev_start", "f_start": "next_start"})
+    return found.select("chr", "start", "prev_start", "next_start")
+
+
+def site_list_problems(sites: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Sites that break a rule of a clean site list, with the rules broken, in order.
 
-    Neighbouring sites are compared through a window ordered by position, so
-    overlap detection never pairs sites within a chromosome.
+    Neighbouring positions come from the bucketed neighbour search, so overlap
+    detection never pairs the sites of a chromosome.
     """
-    same_pos = Window.partitionBy("chr", "start")
-    by_pos = Window.partitionBy("chr").orderBy("start")
-    prev_start = F.lag("start").over(by_pos)
-    next_start = F.lead("start").over(by_pos)
-    # A site overlaps another when some site starts exactly one base before or after it.
-    df = sites.select("site_id", "chr", "start", "end",
-                      F.count(F.lit(1)).over(same_pos).alias("_n_same"),
-                      prev_start.alias("_prev"), next_start.alias("_next"))
-    # With repeated positions lag/lead can land on the twin; the twin has the same
-    # start, so a one-base neighbour still shows on the far side of the twins.
+    counts = sites.groupBy("chr", "start").agg(F.count(F.lit(1)).alias("_n_same"))
+    near = neighbouring_positions(sites, bucket_width).join(counts, ["chr", "start"])
+    df = sites.select("site_id", "chr", "start", "end").join(near, ["chr", "start"])
     checks = [
         ("duplicate_position", F.col("_n_same") > 1),
         ("width", F.col("end") != F.col("start") + 2),
         ("prefixed_chr", F.lower(F.col("chr")).startswith("chr")),
-        ("overlap", F.coalesce(F.col("start") - F.col("_prev") == 1, F.lit(False))
-         | F.coalesce(F.col("_next") - F.col("start") == 1, F.lit(False))),
+        ("overlap", F.coalesce(F.col("start") - F.col("prev_start") == 1, F.lit(False))
+         | F.coalesce(F.col("next_start") - F.col("start") == 1, F.lit(False))),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
     return (df.select("site_id", "chr", "start", reasons.alias("reasons"))
             .where(F.size("reasons") > 0))
 
 
-def site_list_summary(sites: DataFrame, excluded: DataFrame) -> DataFrame:
+def site_list_summary(sites: DataFrame, excluded: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                      wide_gap: int = 1000) -> DataFrame:
     """Per chromosome of the site list: sites, exclusions, usable sites and wide spacing."""
-    by_pos = Window.partitionBy("chr").orderBy("start")
-    gaps = sites.select("chr", (F.col("start") - F.lag("start").over(by_pos)).alias("gap"))
+    gaps = neighbouring_positions(sites, bucket_width).select(
+        "chr", (F.col("start") - F.col("prev_start")).alias("gap"))
     gap_stats = gaps.groupBy("chr").agg(
-        F.count(F.when(F.col("gap") > 1000, 1)).alias("n_gaps_over_1000"),
+        F.count(F.when(F.col("gap") > wide_gap, 1)).alias("n_gaps_over_1000"),
         F.max("gap").alias("max_gap"))
     excl = excluded.select("chr", "start").distinct().withColumn("_excl", F.lit(True))
     flagged = sites.join(excl, ["chr", "start"], "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cpgfill.functions.columns import DEFAULT_BUCKET_WIDTH
 from cpgfill.operators import align, calls, coverage, sites, strands
@@ -69,6 +70,20 @@ class Run:
     def gaps_ml(self) -> DataFrame:
         return self.gaps(neighbours_before_mask=True)
 
+    @cached_property
+    def listed_observations(self) -> DataFrame:
+        """Observed sites on the usable list (with the bucket column ``_bkt``)."""
+        return align.usable_observations(self.usable, self.observed, self.bucket_width)
+
+    def masked_value(self, min_coverage: int | None = None):
+        mc = self.min_coverage if min_coverage is None else min_coverage
+        return align.masked(F.col("avg"), F.col("total_coverage"), F.col("over"), mc)
+
+    @cached_property
+    def anchors(self) -> DataFrame:
+        """Every sample's anchors: usable observed sites whose masked value is not null."""
+        return self.listed_observations.where(self.masked_value().isNotNull())
+
     @cached_property
     def aligned(self) -> DataFrame:
         return align.aligned_sites(self.usable, self.observed, self.samples, self.bucket_width)
