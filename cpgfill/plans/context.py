@@ -24,12 +24,15 @@ class Run:
     """The inputs and intermediate tables of one run over a data folder."""
 
     def __init__(self, spark: SparkSession, folder: str, *, min_coverage: int = 10,
-                 bucket_width: int = DEFAULT_BUCKET_WIDTH, sample_calls: DataFrame | None = None):
+                 bucket_width: int = DEFAULT_BUCKET_WIDTH, sample_calls: DataFrame | None = None,
+                 observed: DataFrame | None = None, samples: list[str] | None = None):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.min_coverage = min_coverage
         self.bucket_width = bucket_width
         self._sample_calls = sample_calls
+        self._observed = observed
+        self._samples = samples
 
     @cached_property
     def sample_calls(self) -> DataFrame:
@@ -40,7 +43,7 @@ class Run:
 
     @cached_property
     def samples(self) -> list[str]:
-        names = calls.sample_names(self.sample_calls)
+        names = self._samples if self._samples is not None else calls.sample_names(self.sample_calls)
         if not names:
             raise NoSampleFiles("no '.bed' call file found")
         return names
@@ -51,6 +54,8 @@ class Run:
 
     @cached_property
     def observed(self) -> DataFrame:
+        if self._observed is not None:
+            return self._observed
         return coverage.observed_sites(self.merged_sites)
 
     @cached_property

@@ -253,3 +253,9 @@ def sample_qc_summary(spark: SparkSession, folder: str) -> DataFrame:
                     "cap", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in
                              ["n_listed", "n_anchor", "n_low_coverage", "n_at_or_over_cap", "n_no_value",
                               "n_unobserved"]]))
+
+
+def sample_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """For every pair of samples, agreement of measured methylation on sites both measured."""
+    from cpgfill.operators import similarity
+    return similarity.sample_similarity(Run(spark, folder).anchors)

@@ -8,6 +8,7 @@ bed_calls AS (
 latest_delivery AS (
   SELECT file_name, max(loaded_at) AS loaded_at FROM bed_calls GROUP BY file_name
 ),
+-- section latest_calls
 latest_calls AS (
   SELECT DISTINCT
     substr(b.file_name, 1, length(b.file_name) - 4) AS source_sample,
@@ -15,6 +16,7 @@ latest_calls AS (
     b.start, b."end", b.strand, b.coverage, b.percent_methylated, b.loaded_at
   FROM bed_calls b JOIN latest_delivery l ON b.file_name = l.file_name AND b.loaded_at = l.loaded_at
 ),
+-- end latest_calls
 plus_calls AS (
   SELECT source_sample, chr, start, "end", max(coverage) AS coverage, max(percent_methylated) AS pct
   FROM latest_calls WHERE strand = '+' GROUP BY source_sample, chr, start, "end"
@@ -51,11 +53,13 @@ coverage_caps AS (
          max(total_coverage) AS max_coverage
   FROM coverage_ranks GROUP BY source_sample
 ),
+-- section observed_sites
 observed_sites AS (
   SELECT c.source_sample, c.chr, c.start, c.strand, c.avg, c.source_sample AS sample, c.total_coverage,
          k.cap, c.total_coverage - k.cap AS over
   FROM collapse_strands c JOIN coverage_caps k ON c.source_sample = k.source_sample
 ),
+-- end observed_sites
 usable_sites AS (
   SELECT s.site_id, s.chr, s.start, s."end" FROM cpg_sites s
   WHERE s.chr NOT IN ('X', 'Y')
