@@ -24,13 +24,16 @@ def latest_delivery_times(calls: DataFrame) -> DataFrame:
     return calls.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
 
 
-def current_call_rows(calls: DataFrame) -> DataFrame:
+def current_call_rows(calls: DataFrame, until=None) -> DataFrame:
     """Rows of the latest delivery of every ``.bed`` file, as stored, with ``source_sample``.
 
-    The latest-delivery table holds one row per file, so it is broadcast: the scan of
-    the call rows is filtered in place, without a shuffle.
+    With ``until`` (a timestamp), deliveries landing later are ignored: the folder as
+    it was at that time. The latest-delivery table holds one row per file, so it is
+    broadcast: the scan of the call rows is filtered in place, without a shuffle.
     """
     bed = calls.where(is_bed_file("file_name"))
+    if until is not None:
+        bed = bed.where(F.col("loaded_at") <= F.lit(until).cast("timestamp"))
     latest = latest_delivery_times(bed)
     return (bed.join(F.broadcast(latest), ["file_name", "loaded_at"], "left_semi")
             .withColumn("source_sample", sample_of_file("file_name")))
@@ -48,13 +51,13 @@ def latest_calls(calls: DataFrame) -> DataFrame:
             .dropDuplicates(LATEST_CALL_COLUMNS))
 
 
-def calls_for_imputation(calls: DataFrame) -> DataFrame:
+def calls_for_imputation(calls: DataFrame, until=None) -> DataFrame:
     """The columns of :func:`latest_calls` that strand merging needs.
 
     Exact repeats are not removed here: merging takes one value per strand position,
     and identical copies give the same value, which saves a shuffle over every column.
     """
-    return current_call_rows(calls).select(
+    return current_call_rows(calls, until).select(
         "source_sample", normalise_chr("chr").alias("chr"), "start", "end", "strand", "coverage",
         "percent_methylated")
 

@@ -74,7 +74,7 @@ def _raw_chain(final_select: str) -> str:
     return chain_sql(final_select, {"latest_calls": body + ",\n" + RAW_CALLS})
 
 
-RAW_TEXT = ["bed_text_parse", "bed_line_quarantine"]
+RAW_TEXT = ["bed_text_parse", "bed_line_quarantine", "streaming_raw_parse"]
 VARIANTS = {
     "raw_file_impute_run": lambda: _raw_chain("SELECT * FROM fast_impute_run"),
     "unmerged_fast_impute_run": lambda: chain_sql("SELECT * FROM fast_impute_run",
