@@ -79,12 +79,19 @@ def _stream(sites_b: DataFrame, obs_b: DataFrame, samples: Sequence[str], carrie
     return stream
 
 
+# Tie-break among several observations of one site (possible without strand merging):
+# the one sorting last, the deepest, meets the grid row.
+MERGE_ORDER = ("_ord", "_kind", "total_coverage", "avg", "strand")
+
+
 def _merge_observations(stream: DataFrame) -> DataFrame:
     """Moves each observation onto the grid row of the same site, drops the observation rows.
 
     An observation sorts directly before the grid row of its site, so ``lag`` finds it.
+    The fill window that follows orders by a prefix of this order, so it needs no
+    sort of its own.
     """
-    w = Window.partitionBy(*SERIES, BUCKET).orderBy("_ord", "_kind")
+    w = Window.partitionBy(*SERIES, BUCKET).orderBy(*MERGE_ORDER)
     same = (F.lag("_kind").over(w) == KIND_OBS) & (F.lag("start").over(w) == F.col("start"))
     grid_row = F.col("_kind") == nb.KIND_ROW
     cols = [F.when(grid_row & same, F.lag(c).over(w)).otherwise(F.col(c)).alias(c) for c in OBS_FIELDS]

@@ -172,11 +172,11 @@ def duplicate_call_report(calls: DataFrame) -> DataFrame:
     def varies(c):
         # Rows disagree on a column when two non-null values differ or only some are null.
         n_null = F.count(F.when(F.col(c).isNull(), 1))
-        return (F.max(c) != F.min(c)) | ((n_null > 0) & (n_null < F.count(F.lit(1))))
+        return F.coalesce(F.max(c) != F.min(c), F.lit(False)) | ((n_null > 0) & (n_null < F.count(F.lit(1))))
 
     per_pos = cur.groupBy(*pos).agg(
         F.count(F.lit(1)).alias("n"),
-        F.coalesce(varies("coverage") | varies("percent_methylated"), F.lit(True)).alias("conflict"))
+        (varies("coverage") | varies("percent_methylated")).alias("conflict"))
     return (per_pos.where(F.col("n") > 1).groupBy("source_sample").agg(
         F.count(F.lit(1)).alias("n_positions_repeated"),
         F.sum(F.col("n") - 1).alias("n_extra_rows"),

@@ -21,10 +21,30 @@ from cpgfill.sources import sinks
 
 BATCH_SIZE = 10
 
+# Version of the layout of job state (ledgers, result tables); part of every job folder's name.
+STATE_VERSION = 2
+
+
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A short digest of the input tables (path, size, modification time of every file).
+
+    Job state is kept per fingerprint, so a resumed run never mixes outputs of
+    different inputs or of an older state layout.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    parts = [f"v{STATE_VERSION}", str(root.makeQualified(fs.getUri(), fs.getWorkingDirectory()))]
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
 
 def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return shared_dir(spark, "cpgfill", job, tag)
+    return shared_dir(spark, "cpgfill", job, input_fingerprint(spark, folder))
 
 
 def fast_result(spark: SparkSession, folder: str, samples: list[str] | None = None, until=None,
@@ -84,7 +104,7 @@ def run_in_batches(spark: SparkSession, folder: str, out: str, *, batch_size: in
     for n, batch in enumerate(batches):
         if max_batches is not None and n >= max_batches:
             break
-        sinks.write_result_table(fast_result(spark, folder, batch, max_distance=max_distance), table)
+        sinks.write_result_table(fast_result(spark, folder, batch, max_distance=max_distance), table, batch)
         (spark.createDataFrame([(s,) for s in batch], "source_sample string")
          .withColumn("finished_at", F.current_timestamp())
          .write.mode("append").parquet(ledger))
@@ -108,7 +128,7 @@ def refresh(spark: SparkSession, folder: str, table: str, since) -> DataFrame:
              .select(sample_of_file("file_name").alias("source_sample")).distinct())
     changed = sorted(r[0] for r in fresh.collect())
     if changed:
-        sinks.write_result_table(fast_result(spark, folder, changed), table)
+        sinks.write_result_table(fast_result(spark, folder, changed), table, changed)
     return sinks.read_result_table(spark, table)
 
 
@@ -117,7 +137,7 @@ def build_table(spark: SparkSession, folder: str, table: str, until=None) -> Non
     calls = C.calls_for_imputation(Run(spark, folder).tables.meth_calls(), until)
     names = C.sample_names(calls)
     if names:
-        sinks.write_result_table(fast_result(spark, folder, names, until), table)
+        sinks.write_result_table(fast_result(spark, folder, names, until), table, names)
 
 
 def middle_delivery_time(spark: SparkSession, folder: str):

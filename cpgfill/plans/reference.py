@@ -62,8 +62,13 @@ unmerged_caps AS (
   SELECT source_sample, max(total_coverage) FILTER (WHERE pos = (999 * (m - 1) + 500) // 1000) AS cap
   FROM unmerged_ranks GROUP BY source_sample
 ),
-observed_sites AS (
+unmerged_capped AS (
   SELECT u.*, k.cap, u.total_coverage - k.cap AS over FROM unmerged u LEFT JOIN unmerged_caps k USING (source_sample)
+),
+observed_sites AS (
+  SELECT * FROM unmerged_capped
+  QUALIFY row_number() OVER (PARTITION BY source_sample, chr, start
+                             ORDER BY total_coverage DESC NULLS LAST, avg DESC NULLS LAST, strand DESC NULLS LAST) = 1
 )"""
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cpgfill import schemas
 
@@ -55,12 +56,27 @@ def read_sample_files(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.text(out).select(F.col(FILE_COLUMN).cast("string").alias(FILE_COLUMN), "value")
 
 
-def write_result_table(result: DataFrame, out: str) -> None:
-    """Writes result rows as a Parquet table partitioned by sample, replacing only those samples."""
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+ROW_FLAG = "_row"
+
+
+def write_result_table(result: DataFrame, out: str, samples: list[str]) -> None:
+    """Writes result rows as a Parquet table partitioned by sample, replacing exactly ``samples``.
+
+    Each written sample also gets one marker row, so its partition is replaced even
+    when its new result is empty; readers drop the markers.
+    """
+    spark = result.sparkSession
+    cols = [f.name for f in schemas.RESULT.fields]
+    markers = spark.createDataFrame([(s,) for s in samples], "source_sample string").select(
+        *[F.col(c) if c == "source_sample" else F.lit(None).cast(schemas.RESULT[c].dataType).alias(c)
+          for c in cols], F.lit(False).alias(ROW_FLAG))
+    rows = result.select(*cols, F.lit(True).alias(ROW_FLAG))
+    (rows.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_sample").parquet(out))
 
 
 def read_result_table(spark: SparkSession, out: str) -> DataFrame:
     """A result table written by :func:`write_result_table`, partition column typed as text."""
-    return spark.read.schema(schemas.RESULT).parquet(out).select(*[f.name for f in schemas.RESULT.fields])
+    schema = T.StructType(list(schemas.RESULT.fields) + [T.StructField(ROW_FLAG, T.BooleanType())])
+    return (spark.read.schema(schema).parquet(out).where(F.col(ROW_FLAG))
+            .select(*[f.name for f in schemas.RESULT.fields]))

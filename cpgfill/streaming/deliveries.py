@@ -111,7 +111,7 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, folder: str, out: st
         "start", "end", "strand", "coverage", "percent_methylated")
     samples = sorted(s for _, _, s in take)
     run = Run(spark, folder, sample_calls=rows, samples=samples)
-    sinks.write_result_table(interpolate.fast_impute(run.gaps_fast, max_distance), out)
+    sinks.write_result_table(interpolate.fast_impute(run.gaps_fast, max_distance), out, samples)
     (spark.createDataFrame([(s, t) for _, t, s in take], "source_sample string, loaded_at timestamp")
      .write.mode("append").parquet(ledger))
     return samples
