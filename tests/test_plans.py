@@ -41,7 +41,8 @@ def _ancestors(lines: list[str], i: int) -> list[str]:
 def test_sample_grid_is_never_shuffled(spark, sf0001):
     """The samples-by-sites grid is exploded inside the site partitions and sorted in place."""
     lines = _plan(fast.fast_impute_run(spark, sf0001)).splitlines()
-    grid = [i for i, line in enumerate(lines) if "Generate explode" in line and "site_id" in line]
+    grid = [i for i, line in enumerate(lines)
+            if "Generate explode" in line and "start#" in line.rsplit("]), [", 1)[-1]]
     assert grid
     for i in grid:
         chain = _ancestors(lines, i)
