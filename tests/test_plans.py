@@ -24,8 +24,7 @@ def test_every_window_is_partitioned(spark, sf0001):
 
 
 def _depth(line: str) -> int:
-    i = line.find("+- ")
-    return i if i >= 0 else 0
+    return len(line) - len(line.lstrip(" :+-"))
 
 
 def _ancestors(lines: list[str], i: int) -> list[str]:
