@@ -29,9 +29,14 @@ ALIGNED_COLUMNS = ["source_sample", "chr", "start", "end", "strand", "avg", "sam
 KIND_OBS = 1
 
 
-def bucketed(df: DataFrame, width: int) -> DataFrame:
-    """Adds the position bucket and hash-partitions by (chromosome, bucket)."""
-    return df.withColumn(BUCKET, bucket_of("start", width)).repartition(*PARTITION)
+def bucketed(df: DataFrame, width: int, partitions: int | None = None) -> DataFrame:
+    """Adds the position bucket and hash-partitions by (chromosome, bucket).
+
+    With an explicit partition count the partitioning survives a checkpoint
+    unchanged, so checkpointed sites and observations stay co-partitioned.
+    """
+    b = df.withColumn(BUCKET, bucket_of("start", width))
+    return b.repartition(partitions, *PARTITION) if partitions else b.repartition(*PARTITION)
 
 
 def masked(avg: Column, total_coverage: Column, over: Column, min_coverage: int) -> Column:
@@ -100,17 +105,19 @@ def _merge_observations(stream: DataFrame) -> DataFrame:
 
 
 def aligned_sites(usable: DataFrame, observed: DataFrame, samples: Sequence[str],
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH, sites_b: DataFrame | None = None,
+                  obs_b: DataFrame | None = None) -> DataFrame:
     """One row per (sample, usable site) with the sample's observation or nulls."""
-    sites_b = bucketed(usable, bucket_width)
-    obs_b = bucketed(observed, bucket_width)
+    sites_b = sites_b if sites_b is not None else bucketed(usable, bucket_width)
+    obs_b = obs_b if obs_b is not None else bucketed(observed, bucket_width)
     merged = _merge_observations(_stream(sites_b, obs_b, samples, None))
     return merged.select(*ALIGNED_COLUMNS)
 
 
 def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *, min_coverage: int = 10,
               neighbours_before_mask: bool = False, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-              keep: Sequence[str] = ()) -> DataFrame:
+              keep: Sequence[str] = (), sites_b: DataFrame | None = None,
+              obs_b: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Aligns, masks unreliable sites and finds every row's nearest anchors.
 
     Fast mode (default): the mask comes first and anchors are the sites whose masked
@@ -118,9 +125,11 @@ def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *,
     every observed value is an anchor, so a masked site is its own neighbour, and the
     unmasked value is kept as ``methylation``. ``keep`` names extra grid columns to
     keep (``site_id``, or the bucket column for reports that group by site).
+    ``sites_b`` / ``obs_b`` are the inputs already bucketed (see :func:`bucketed`)
+    with ``partitions`` partitions, so the carries are partitioned to match.
     """
-    sites_b = bucketed(usable, bucket_width)
-    obs_b = bucketed(observed, bucket_width)
+    sites_b = sites_b if sites_b is not None else bucketed(usable, bucket_width, partitions)
+    obs_b = obs_b if obs_b is not None else bucketed(observed, bucket_width, partitions)
 
     def anchor_test(avg, cov, over):
         if neighbours_before_mask:
@@ -130,7 +139,7 @@ def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *,
     listed = observations_on_list(sites_b, obs_b)
     anchors = listed.where(anchor_test(F.col("avg"), F.col("total_coverage"), F.col("over")))
     carries = nb.carry_rows(anchors, site_buckets(sites_b, samples), SERIES, BUCKET, "start", "avg")
-    carries = carries.repartition(*PARTITION)
+    carries = carries.repartition(partitions, *PARTITION) if partitions else carries.repartition(*PARTITION)
 
     merged = _merge_observations(_stream(sites_b, obs_b, samples, carries))
     is_anchor = (F.col("_kind") == nb.KIND_ROW) & anchor_test(F.col("avg"), F.col("total_coverage"), F.col("over"))

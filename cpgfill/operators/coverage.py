@@ -49,10 +49,14 @@ def with_cap(sites: DataFrame, caps: DataFrame, value: str = "total_coverage") -
 
 
 def observed_sites(sites: DataFrame) -> DataFrame:
-    """Merged sites with their sample's cap: the observations alignment consumes."""
+    """Merged sites with their sample's cap: the observations alignment consumes.
+
+    Extra columns of ``sites`` (such as a position bucket) are kept at the end.
+    """
+    base = ["source_sample", "chr", "start", "strand", "avg"]
+    extra = [c for c in sites.columns if c not in base + ["total_coverage"]]
     return (with_cap(sites, coverage_caps(sites))
-            .select("source_sample", "chr", "start", "strand", "avg",
-                    F.col("source_sample").alias("sample"), "total_coverage", "cap", "over"))
+            .select(*base, F.col("source_sample").alias("sample"), "total_coverage", "cap", "over", *extra))
 
 
 def coverage_cap_report(sites: DataFrame) -> DataFrame:

@@ -8,14 +8,27 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpgfill.functions.columns import DEFAULT_BUCKET_WIDTH
 from cpgfill.operators import align, calls, coverage, sites, strands
+from cpgfill.session import ensure_checkpoint_dir
 from cpgfill.sources import Tables
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Persists and fills the cache at once.
+
+    Only a filled cache reports its final hash partitioning to the plans that
+    read it, which lets the window over the sample grid skip a shuffle.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 class NoSampleFiles(ValueError):
     """Raised when a run finds no call file to work on."""
 
@@ -62,10 +75,51 @@ class Run:
     def usable(self) -> DataFrame:
         return sites.usable_sites(self.tables.cpg_sites(), self.tables.excluded_sites())
 
-    def gaps(self, *, neighbours_before_mask: bool = False, min_coverage: int | None = None) -> DataFrame:
+    @cached_property
+    def partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    @cached_property
+    def sites_b(self) -> DataFrame:
+        """Usable sites bucketed and hash-partitioned by (chromosome, bucket), kept for the run.
+
+        Persisted rather than checkpointed: a cached plan keeps its hash
+        partitioning, so the sample grid built on it stays co-partitioned with the
+        observations, and every branch of the plan reads the same copy.
+        """
+        return _kept(align.bucketed(self.usable, self.bucket_width, self.partitions))
+
+    @cached_property
+    def merged_checkpoint(self) -> DataFrame:
+        """The merged sites, checkpointed once to the shared folder.
+
+        The calls are scanned and merged exactly once per run, and everything after
+        reads the checkpoint, also after the loss of an executor.
+        """
+        ensure_checkpoint_dir(self.spark)
+        return self.merged_sites.checkpoint(eager=True)
+
+    @cached_property
+    def observed_b(self) -> DataFrame:
+        """Observed sites bucketed like :attr:`sites_b`, kept for the run.
+
+        Built from the merged-site checkpoint (the cap is read off it and joined back
+        by broadcast, one row per sample), then partitioned and persisted like the
+        sites. A run given its own observations buckets those instead.
+        """
+        if self._observed is not None:
+            source = self._observed
+        else:
+            source = coverage.observed_sites(self.merged_checkpoint)
+        return _kept(align.bucketed(source, self.bucket_width, self.partitions))
+
+    def gaps(self, *, neighbours_before_mask: bool = False, min_coverage: int | None = None,
+             keep=()) -> DataFrame:
         mc = self.min_coverage if min_coverage is None else min_coverage
         return align.find_gaps(self.usable, self.observed, self.samples, min_coverage=mc,
-                               neighbours_before_mask=neighbours_before_mask, bucket_width=self.bucket_width)
+                               neighbours_before_mask=neighbours_before_mask, bucket_width=self.bucket_width,
+                               keep=keep, sites_b=self.sites_b, obs_b=self.observed_b,
+                               partitions=self.partitions)
 
     @cached_property
     def gaps_fast(self) -> DataFrame:
@@ -78,7 +132,7 @@ class Run:
     @cached_property
     def listed_observations(self) -> DataFrame:
         """Observed sites on the usable list (with the bucket column ``_bkt``)."""
-        return align.usable_observations(self.usable, self.observed, self.bucket_width)
+        return align.observations_on_list(self.sites_b, self.observed_b)
 
     def masked_value(self, min_coverage: int | None = None):
         mc = self.min_coverage if min_coverage is None else min_coverage
@@ -91,4 +145,5 @@ class Run:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return align.aligned_sites(self.usable, self.observed, self.samples, self.bucket_width)
+        return align.aligned_sites(self.usable, self.observed, self.samples, self.bucket_width,
+                                   sites_b=self.sites_b, obs_b=self.observed_b)

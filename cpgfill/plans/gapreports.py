@@ -225,8 +225,7 @@ def methylation_matrix(spark: SparkSession, folder: str, max_distance: int = 100
     run = Run(spark, folder)
     samples = run.samples
     order = F.array(*[F.lit(s) for s in samples])
-    gaps = align.find_gaps(run.usable, run.observed, samples, min_coverage=run.min_coverage,
-                           bucket_width=run.bucket_width, keep=("site_id",))
+    gaps = run.gaps(keep=("site_id",))
     value = F.when(interpolate.within_reach(max_distance),
                    F.when(F.col("avg").isNotNull(), F.col("avg")).otherwise(interpolate.interpolated()))
     cells = gaps.select("site_id", "chr", "start",
