@@ -150,8 +150,8 @@ def redelivery_changes(calls: DataFrame) -> DataFrame:
     same = (F.size("old_vals") == F.size("new_vals")) & F.forall(
         F.arrays_zip("old_vals", "new_vals"),
         lambda z: z["old_vals"].eqNullSafe(z["new_vals"]))
-    first_old = F.col("old_vals")[0]
-    first_new = F.col("new_vals")[0]
+    first_old = F.try_element_at(F.col("old_vals"), F.lit(1))
+    first_new = F.try_element_at(F.col("new_vals"), F.lit(1))
     return (sides.where(~same)
             .select(*ident,
                     F.when(F.size("old_vals") == 0, F.lit("added"))
