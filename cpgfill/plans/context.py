@@ -38,7 +38,8 @@ class Run:
 
     def __init__(self, spark: SparkSession, folder: str, *, min_coverage: int = 10,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH, sample_calls: DataFrame | None = None,
-                 observed: DataFrame | None = None, samples: list[str] | None = None):
+                 observed: DataFrame | None = None, samples: list[str] | None = None,
+                 sites: DataFrame | None = None, excluded: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.min_coverage = min_coverage
@@ -46,6 +47,8 @@ class Run:
         self._sample_calls = sample_calls
         self._observed = observed
         self._samples = samples
+        self._sites = sites
+        self._excluded = excluded
 
     @cached_property
     def sample_calls(self) -> DataFrame:
@@ -73,7 +76,9 @@ class Run:
 
     @cached_property
     def usable(self) -> DataFrame:
-        return sites.usable_sites(self.tables.cpg_sites(), self.tables.excluded_sites())
+        listed = self._sites if self._sites is not None else self.tables.cpg_sites()
+        excluded = self._excluded if self._sites is not None else self.tables.excluded_sites()
+        return sites.usable_sites(listed, excluded)
 
     @cached_property
     def partitions(self) -> int:
