@@ -66,13 +66,15 @@ def carry_rows(anchors: DataFrame, domain: DataFrame, series: Sequence[str], buc
                        F.expr("lead(_fp) IGNORE NULLS").over(ws).alias("_out")))
     point_type = carried.schema["_in"].dataType
     none_pt = F.lit(None).cast(point_type)
-    ins = carried.where(F.col("_in").isNotNull()).select(
-        *series, bucket, F.lit(MIN_POS).alias("_ord"), F.lit(KIND_CARRY_IN).alias("_kind"),
-        F.col("_in").alias("_b_src"), none_pt.alias("_f_src"))
-    outs = carried.where(F.col("_out").isNotNull()).select(
-        *series, bucket, F.lit(MAX_POS).alias("_ord"), F.lit(KIND_CARRY_OUT).alias("_kind"),
-        none_pt.alias("_b_src"), F.col("_out").alias("_f_src"))
-    return ins.unionByName(outs)
+    # Both carries of a bucket come from one row, so the summary is computed once.
+    pair = F.array(
+        F.struct(F.lit(MIN_POS).alias("_ord"), F.lit(KIND_CARRY_IN).alias("_kind"),
+                 F.col("_in").alias("_b_src"), none_pt.alias("_f_src")),
+        F.struct(F.lit(MAX_POS).alias("_ord"), F.lit(KIND_CARRY_OUT).alias("_kind"),
+                 none_pt.alias("_b_src"), F.col("_out").alias("_f_src")))
+    return (carried.select(*series, bucket, F.explode(pair).alias("_c"))
+            .select(*series, bucket, "_c._ord", "_c._kind", "_c._b_src", "_c._f_src")
+            .where(F.col("_b_src").isNotNull() | F.col("_f_src").isNotNull()))
 
 
 def fill_window(stream: DataFrame, series: Sequence[str], bucket: str, inclusive: bool = True) -> DataFrame:

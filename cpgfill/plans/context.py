@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cpgfill.functions.columns import DEFAULT_BUCKET_WIDTH
 from cpgfill.operators import align, calls, coverage, sites, strands
-from cpgfill.session import ensure_checkpoint_dir
+from cpgfill.session import checkpointed
 from cpgfill.sources import Tables
 
 
@@ -101,8 +101,7 @@ class Run:
         The calls are scanned and merged exactly once per run, and everything after
         reads the checkpoint, also after the loss of an executor.
         """
-        ensure_checkpoint_dir(self.spark)
-        return self.merged_sites.checkpoint(eager=True)
+        return checkpointed(self.merged_sites)
 
     @cached_property
     def observed_b(self) -> DataFrame:

@@ -44,3 +44,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def checkpointed(df):
+    """A reliable checkpoint of ``df`` in the shared folder, computed once.
+
+    Spark writes a checkpoint in a second pass over its input; caching first lets
+    that pass read the cache instead of recomputing the plan. The cache is dropped
+    once the checkpoint files are written.
+    """
+    from pyspark import StorageLevel
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return result
