@@ -48,14 +48,19 @@ def with_cap(sites: DataFrame, caps: DataFrame, value: str = "total_coverage") -
             .withColumn("over", F.col(value) - F.col("cap")))
 
 
-def observed_sites(sites: DataFrame) -> DataFrame:
+def observed_sites(sites: DataFrame, permille: int | None = CAP_PERMILLE) -> DataFrame:
     """Merged sites with their sample's cap: the observations alignment consumes.
 
-    Extra columns of ``sites`` (such as a position bucket) are kept at the end.
+    Extra columns of ``sites`` (such as a position bucket) are kept at the end. With
+    ``permille=None`` there is no cap: ``cap`` and ``over`` are null and nothing is
+    masked for depth.
     """
     base = ["source_sample", "chr", "start", "strand", "avg"]
     extra = [c for c in sites.columns if c not in base + ["total_coverage"]]
-    return (with_cap(sites, coverage_caps(sites))
+    if permille is None:
+        return sites.select(*base, F.col("source_sample").alias("sample"), "total_coverage",
+                            F.lit(None).cast("long").alias("cap"), F.lit(None).cast("long").alias("over"), *extra)
+    return (with_cap(sites, coverage_caps(sites, permille=permille))
             .select(*base, F.col("source_sample").alias("sample"), "total_coverage", "cap", "over", *extra))
 
 

@@ -38,12 +38,14 @@ def pair_strands(sample_calls: DataFrame) -> DataFrame:
     ))
 
 
-def collapse_strands(sample_calls: DataFrame) -> DataFrame:
+def collapse_strands(sample_calls: DataFrame, single_strand: str = "drop") -> DataFrame:
     """Merged sites: total coverage and coverage-weighted methylation per CpG site.
 
     ``start`` is the plus start, or the minus start less one for a lone minus call.
     A missing strand or a null coverage counts 0; sites with total coverage 0 are
-    dropped. ``avg`` is null when either strand is absent or has no percentage.
+    dropped. ``avg`` is null when either strand is absent or has no percentage, so a
+    site seen on one strand is filled however deep it is; with
+    ``single_strand="keep"`` it keeps that strand's percentage instead.
     """
     pairs = pair_strands(sample_calls)
     has_plus = F.col("n_plus") > 0
@@ -52,12 +54,17 @@ def collapse_strands(sample_calls: DataFrame) -> DataFrame:
     cov_m = F.coalesce(F.col("minus_coverage"), F.lit(0))
     total = cov_p + cov_m
     weighted = cov_p * F.col("plus_percent") + cov_m * F.col("minus_percent")
+    avg = F.when(has_plus & has_minus, F.try_divide(weighted, total))
+    if single_strand == "keep":
+        avg = avg.when(has_plus, F.col("plus_percent")).when(has_minus, F.col("minus_percent"))
+    elif single_strand != "drop":
+        raise ValueError(f"single_strand must be 'drop' or 'keep', not {single_strand!r}")
     return (pairs.select(
         "source_sample", "chr",
         F.when(has_plus, F.col("plus_start")).otherwise(F.col("minus_start") - 1).alias("start"),
         F.concat_ws("/", F.when(has_plus, F.lit("+")), F.when(has_minus, F.lit("-"))).alias("strand"),
         total.alias("total_coverage"),
-        F.when(has_plus & has_minus, F.try_divide(weighted, total)).alias("avg"))
+        avg.alias("avg"))
         .where(F.col("total_coverage") > 0))
 
 

@@ -39,7 +39,8 @@ class Run:
     def __init__(self, spark: SparkSession, folder: str, *, min_coverage: int = 10,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH, sample_calls: DataFrame | None = None,
                  observed: DataFrame | None = None, samples: list[str] | None = None,
-                 sites: DataFrame | None = None, excluded: DataFrame | None = None):
+                 sites: DataFrame | None = None, excluded: DataFrame | None = None,
+                 single_strand: str = "drop", cap_permille: int | None = coverage.CAP_PERMILLE):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.min_coverage = min_coverage
@@ -48,6 +49,8 @@ class Run:
         self._observed = observed
         self._samples = samples
         self._sites = sites
+        self.single_strand = single_strand
+        self.cap_permille = cap_permille
         self._excluded = excluded
 
     @cached_property
@@ -66,13 +69,13 @@ class Run:
 
     @cached_property
     def merged_sites(self) -> DataFrame:
-        return strands.collapse_strands(self.sample_calls)
+        return strands.collapse_strands(self.sample_calls, self.single_strand)
 
     @cached_property
     def observed(self) -> DataFrame:
         if self._observed is not None:
             return self._observed
-        return coverage.observed_sites(self.merged_sites)
+        return coverage.observed_sites(self.merged_sites, self.cap_permille)
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -114,7 +117,7 @@ class Run:
         if self._observed is not None:
             source = self._observed
         else:
-            source = coverage.observed_sites(self.merged_checkpoint)
+            source = coverage.observed_sites(self.merged_checkpoint, self.cap_permille)
         return _kept(align.bucketed(source, self.bucket_width, self.partitions))
 
     def gaps(self, *, neighbours_before_mask: bool = False, min_coverage: int | None = None,

@@ -63,3 +63,21 @@ def test_ml_prediction_set_keeps_masked_sites_as_their_own_neighbours(spark, gol
 def test_ml_run_fails_naming_a_sample_without_training_rows(spark, golden):
     with pytest.raises(ml.SampleWithoutTrainingRows, match="t"):
         ml.ml_impute_run(spark, golden).collect()
+
+
+def test_single_strand_sites_kept(spark, golden):
+    run = Run(spark, golden, single_strand="keep")
+    rows = {r.start: r for r in interpolate.fast_impute(run.gaps_fast, 1000).collect() if r.chr == "1"}
+    assert len(rows) + 1 == 12
+    assert (rows[130].methylation, rows[130].sample) == (90.0, "t")
+    assert (rows[140].methylation, rows[140].sample) == (25.0, "t")
+    assert rows[110].methylation == pytest.approx(190 / 3)
+    assert rows[120].methylation == pytest.approx(230 / 3)
+    assert rows[150].methylation == pytest.approx(37.5)
+    assert rows[160].methylation == pytest.approx(50.0)
+
+
+def test_no_cap_masks_nothing_for_depth(spark, golden):
+    run = Run(spark, golden, cap_permille=None)
+    rows = {(r.chr, r.start): r for r in interpolate.fast_impute(run.gaps_fast, 1000).collect()}
+    assert rows[("1", 160)].sample == "t" and rows[("1", 160)].methylation == pytest.approx(14.0)
