@@ -1,6 +1,6 @@
 """Command-line run over a folder of BED call files, for spark-submit.
 
-    spark-submit -m cpgfill --input calls/ --ref sites.parquet --output out/ [--exclude excl.parquet]
+    spark-submit cpgfill/cli.py --input calls/ --ref sites.parquet --output out/ [--exclude excl.parquet]
         [--name pattern,pattern] [--minCov 10] [--maxDistance 1000] [--no-collapse]
         [--machineLearning --runTime 3600 --maxModels 20]
 
