@@ -63,7 +63,7 @@ def run_raw_parse(spark: SparkSession, landing: str, checkpoint: str, table: str
     """Streams raw lines into a judged-lines table; returns (parsed calls, quarantine).
 
     A file's first line is its smallest line number over everything received, which
-    a batch cannot know, so every line is kept with its verdict, and the first line
+    a batch cannot know, so every line is kept with its reason, and the first line
     of each file is removed when the outputs are read. Each batch writes its own
     partition of the table, replaced if the batch is replayed.
     """

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import compare
-from cpgfill.plans import deliveries, fast, gapreports, ml, observations, reference
+from cpgfill.plans import deliveries, fast, gapreports, ml, observations, statements
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,7 @@ def con(sf001):
 
 
 def _merged(con):
-    return con.execute(reference.chain_sql("SELECT source_sample, chr, start, total_coverage FROM collapse_strands")).df()
+    return con.execute(statements.chain_sql("SELECT source_sample, chr, start, total_coverage FROM collapse_strands")).df()
 
 
 def test_approx_cap_within_rank_window(spark, sf001, con):
@@ -44,7 +44,7 @@ def test_approx_distinct_sites_within_error(spark, sf001, con):
 
 def test_approx_quantiles_within_rank_window(spark, sf001, con):
     got = gapreports.approx_methylation_quantiles(spark, sf001).collect()
-    anchors = con.execute(reference.chain_sql(
+    anchors = con.execute(statements.chain_sql(
         "SELECT source_sample, avg FROM missing_sites_fast WHERE avg IS NOT NULL")).df()
     per = {s: sorted(g.avg) for s, g in anchors.groupby("source_sample")}
     assert {(r.source_sample, r.q) for r in got} == {(s, q) for s in per for q in gapreports.QUANTILES}
@@ -105,7 +105,7 @@ latest_calls AS (
     WHERE rn = {rank} AND file_name IN (SELECT file_name FROM bed_calls GROUP BY file_name HAVING count(DISTINCT loaded_at) >= 2)
   ) l ON b.file_name = l.file_name AND b.loaded_at = l.loaded_at
 )"""
-        sql = reference.chain_sql("SELECT source_sample, chr, start, sample, methylation FROM fast_impute_run",
+        sql = statements.chain_sql("SELECT source_sample, chr, start, sample, methylation FROM fast_impute_run",
                                   {"latest_calls": body})
         return con.execute(sql).df()
     new, old = result(1), result(2)
