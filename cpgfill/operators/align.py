@@ -2,7 +2,8 @@
 
 The aligned table has one row per (sample, usable site): samples times sites rows,
 mostly gaps. It is never shuffled. Sites and observations are each hash-partitioned
-once by (chromosome, position bucket); the sample grid is made inside each site
+once by (chromosome, bucket), where a bucket is a run of 1 kb windows holding about a
+fixed number of usable sites; the sample grid is made inside each site
 partition by exploding the sample list, and the observations are merged into it by
 a window over the union of both, partitioned by (sample, chromosome, bucket) and
 ordered by position. The same sorted window stream then carries the neighbour search
@@ -29,6 +30,38 @@ ALIGNED_COLUMNS = ["source_sample", "chr", "start", "end", "strand", "avg", "sam
 KIND_OBS = 1
 
 
+FINE = "_fine"
+FINE_WIDTH = 1_000
+SITES_PER_BUCKET = 10_000
+
+
+def site_buckets_by_count(usable: DataFrame, sites_per_bucket: int = SITES_PER_BUCKET,
+                          fine_width: int = FINE_WIDTH) -> DataFrame:
+    """Maps each 1 kb window holding usable sites to a bucket of about ``sites_per_bucket`` sites.
+
+    Buckets are runs of consecutive windows of one chromosome, cut by a running count
+    of sites, so a bucket holds at most ``sites_per_bucket + fine_width`` sites however
+    densely the sites cluster. The map has one row per window with sites; the running
+    count is a window per chromosome over those rows only.
+    """
+    per_window = (usable.select("chr", F.floor(F.col("start") / fine_width).cast("long").alias(FINE))
+                  .groupBy("chr", FINE).agg(F.count(F.lit(1)).alias("_n")))
+    before = F.coalesce(F.sum("_n").over(
+        Window.partitionBy("chr").orderBy(FINE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return per_window.select("chr", FINE, F.floor(before / sites_per_bucket).cast("long").alias(BUCKET))
+
+
+def bucketed_by_map(df: DataFrame, bucket_map: DataFrame, partitions: int | None = None,
+                    fine_width: int = FINE_WIDTH) -> DataFrame:
+    """Adds the bucket of each row's window and hash-partitions by (chromosome, bucket).
+
+    Rows in windows without usable sites are dropped: they can never meet a site.
+    """
+    b = (df.withColumn(FINE, F.floor(F.col("start") / fine_width).cast("long"))
+         .join(bucket_map, ["chr", FINE]).drop(FINE))
+    return b.repartition(partitions, *PARTITION) if partitions else b.repartition(*PARTITION)
+
+
 def bucketed(df: DataFrame, width: int, partitions: int | None = None) -> DataFrame:
     """Adds the position bucket and hash-partitions by (chromosome, bucket).
 

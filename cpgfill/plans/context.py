@@ -40,7 +40,8 @@ class Run:
                  bucket_width: int = DEFAULT_BUCKET_WIDTH, sample_calls: DataFrame | None = None,
                  observed: DataFrame | None = None, samples: list[str] | None = None,
                  sites: DataFrame | None = None, excluded: DataFrame | None = None,
-                 single_strand: str = "drop", cap_permille: int | None = coverage.CAP_PERMILLE):
+                 single_strand: str = "drop", cap_permille: int | None = coverage.CAP_PERMILLE,
+                 sites_per_bucket: int | None = align.SITES_PER_BUCKET):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.min_coverage = min_coverage
@@ -49,6 +50,9 @@ class Run:
         self._observed = observed
         self._samples = samples
         self._sites = sites
+        self.sites_per_bucket = sites_per_bucket
+        # Without a site count per bucket, buckets are fixed position windows.
+        self._fixed_width = sites_per_bucket is None
         self.single_strand = single_strand
         self.cap_permille = cap_permille
         self._excluded = excluded
@@ -87,6 +91,24 @@ class Run:
     def partitions(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
+    @cached_property
+    def bucket_map(self) -> DataFrame:
+        """Which bucket each 1 kb window of the site list belongs to (see ``align``)."""
+        if self._fixed_width:
+            return None
+        return _kept(align.site_buckets_by_count(self.usable, self.sites_per_bucket))
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        if self._fixed_width:
+            return align.bucketed(df, self.bucket_width, self.partitions)
+        return align.bucketed_by_map(df, F.broadcast(self.bucket_map) if self._small_map else self.bucket_map,
+                                     self.partitions)
+
+    @cached_property
+    def _small_map(self) -> bool:
+        # One row per 1 kb window with sites; broadcast only while it is provably small.
+        return self.bucket_map.count() <= 2_000_000
+
     @cached_property
     def sites_b(self) -> DataFrame:
         """Usable sites bucketed and hash-partitioned by (chromosome, bucket), kept for the run.
@@ -95,7 +117,7 @@ class Run:
         partitioning, so the sample grid built on it stays co-partitioned with the
         observations, and every branch of the plan reads the same copy.
         """
-        return _kept(align.bucketed(self.usable, self.bucket_width, self.partitions))
+        return _kept(self._bucketed(self.usable))
 
     @cached_property
     def merged_checkpoint(self) -> DataFrame:
@@ -118,7 +140,7 @@ class Run:
             source = self._observed
         else:
             source = coverage.observed_sites(self.merged_checkpoint, self.cap_permille)
-        return _kept(align.bucketed(source, self.bucket_width, self.partitions))
+        return _kept(self._bucketed(source))
 
     def gaps(self, *, neighbours_before_mask: bool = False, min_coverage: int | None = None,
              keep=()) -> DataFrame:

@@ -30,9 +30,11 @@ def test_fast_mode_rows(spark, golden):
     assert got == sorted(fixtures.GOLDEN_FAST)
 
 
-@pytest.mark.parametrize("width", [7, 100, 1_000_000])
-def test_bucket_width_does_not_change_the_result(spark, golden, width):
-    run = Run(spark, golden, bucket_width=width)
+@pytest.mark.parametrize("buckets", [dict(sites_per_bucket=1), dict(sites_per_bucket=2),
+                                     dict(sites_per_bucket=None, bucket_width=7),
+                                     dict(sites_per_bucket=None, bucket_width=1_000_000)])
+def test_bucketing_does_not_change_the_result(spark, golden, buckets):
+    run = Run(spark, golden, **buckets)
     got = _rows(interpolate.fast_impute(run.gaps_fast, 1000), ["chr", "start", "sample", "methylation"])
     assert got == sorted((c, s, smp, m) for c, s, _, smp, m, _ in fixtures.GOLDEN_FAST)
 
@@ -81,3 +83,11 @@ def test_no_cap_masks_nothing_for_depth(spark, golden):
     run = Run(spark, golden, cap_permille=None)
     rows = {(r.chr, r.start): r for r in interpolate.fast_impute(run.gaps_fast, 1000).collect()}
     assert rows[("1", 160)].sample == "t" and rows[("1", 160)].methylation == pytest.approx(14.0)
+
+
+def test_count_buckets_are_bounded(spark, sf001):
+    from cpgfill.operators import align
+    run = Run(spark, sf001, sites_per_bucket=50)
+    sizes = run.sites_b.groupBy("chr", align.BUCKET).count().collect()
+    assert max(r["count"] for r in sizes) <= 50 + align.FINE_WIDTH
+    assert len(sizes) > 27
