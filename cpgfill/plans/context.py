@@ -18,14 +18,16 @@ from cpgfill.session import checkpointed
 from cpgfill.sources import Tables
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    """Persists and fills the cache at once.
+def _kept(df: DataFrame, counts: dict | None = None, name: str = "") -> DataFrame:
+    """Persists and fills the cache at once; records the row count in ``counts``.
 
     Only a filled cache reports its final hash partitioning to the plans that
     read it, which lets the window over the sample grid skip a shuffle.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
+    n = df.count()
+    if counts is not None:
+        counts[name] = n
     return df
 
 
@@ -51,6 +53,7 @@ class Run:
         self._samples = samples
         self._sites = sites
         self.sites_per_bucket = sites_per_bucket
+        self._counts: dict = {}
         # Without a site count per bucket, buckets are fixed position windows.
         self._fixed_width = sites_per_bucket is None
         self.single_strand = single_strand
@@ -96,7 +99,7 @@ class Run:
         """Which bucket each 1 kb window of the site list belongs to (see ``align``)."""
         if self._fixed_width:
             return None
-        return _kept(align.site_buckets_by_count(self.usable, self.sites_per_bucket))
+        return _kept(align.site_buckets_by_count(self.usable, self.sites_per_bucket), self._counts, "map")
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         if self._fixed_width:
@@ -107,7 +110,8 @@ class Run:
     @cached_property
     def _small_map(self) -> bool:
         # One row per 1 kb window with sites; broadcast only while it is provably small.
-        return self.bucket_map.count() <= 2_000_000
+        self.bucket_map
+        return self._counts["map"] <= 2_000_000
 
     @cached_property
     def sites_b(self) -> DataFrame:
