@@ -43,7 +43,7 @@ class Run:
                  observed: DataFrame | None = None, samples: list[str] | None = None,
                  sites: DataFrame | None = None, excluded: DataFrame | None = None,
                  single_strand: str = "drop", cap_permille: int | None = coverage.CAP_PERMILLE,
-                 sites_per_bucket: int | None = align.SITES_PER_BUCKET):
+                 sites_per_bucket: int | None = align.SITES_PER_BUCKET, base: "Run | None" = None):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.min_coverage = min_coverage
@@ -54,6 +54,9 @@ class Run:
         self._sites = sites
         self.sites_per_bucket = sites_per_bucket
         self._counts: dict = {}
+        # A run over the same folder whose site-list side (usable sites, bucket map,
+        # bucketed sites) this run shares instead of building its own.
+        self._base = base
         # Without a site count per bucket, buckets are fixed position windows.
         self._fixed_width = sites_per_bucket is None
         self.single_strand = single_strand
@@ -84,8 +87,24 @@ class Run:
             return self._observed
         return coverage.observed_sites(self.merged_sites, self.cap_permille)
 
+    def for_samples(self, sample_calls: DataFrame, samples: list[str]) -> "Run":
+        """A run over other calls of the same folder, sharing this run's site-list side."""
+        return Run(self.spark, self.tables.folder, min_coverage=self.min_coverage, bucket_width=self.bucket_width,
+                   sample_calls=sample_calls, samples=samples, sites=self._sites, excluded=self._excluded,
+                   single_strand=self.single_strand, cap_permille=self.cap_permille,
+                   sites_per_bucket=self.sites_per_bucket, base=self)
+
+    def release(self) -> None:
+        """Drops the caches this run made (not those of a shared base run)."""
+        for name in ["observed_b", "merged_checkpoint"] + ([] if self._base else ["sites_b", "bucket_map"]):
+            df = self.__dict__.pop(name, None)
+            if df is not None:
+                df.unpersist()
+
     @cached_property
     def usable(self) -> DataFrame:
+        if self._base is not None:
+            return self._base.usable
         listed = self._sites if self._sites is not None else self.tables.cpg_sites()
         excluded = self._excluded if self._sites is not None else self.tables.excluded_sites()
         return sites.usable_sites(listed, excluded)
@@ -97,6 +116,8 @@ class Run:
     @cached_property
     def bucket_map(self) -> DataFrame:
         """Which bucket each 1 kb window of the site list belongs to (see ``align``)."""
+        if self._base is not None:
+            return self._base.bucket_map
         if self._fixed_width:
             return None
         return _kept(align.site_buckets_by_count(self.usable, self.sites_per_bucket), self._counts, "map")
@@ -110,6 +131,8 @@ class Run:
     @cached_property
     def _small_map(self) -> bool:
         # One row per 1 kb window with sites; broadcast only while it is provably small.
+        if self._base is not None:
+            return self._base._small_map
         self.bucket_map
         return self._counts["map"] <= 2_000_000
 
@@ -121,6 +144,8 @@ class Run:
         partitioning, so the sample grid built on it stays co-partitioned with the
         observations, and every branch of the plan reads the same copy.
         """
+        if self._base is not None:
+            return self._base.sites_b
         return _kept(self._bucketed(self.usable))
 
     @cached_property

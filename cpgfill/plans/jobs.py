@@ -47,14 +47,18 @@ def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
     return shared_dir(spark, "cpgfill", job, input_fingerprint(spark, folder))
 
 
-def fast_result(spark: SparkSession, folder: str, samples: list[str] | None = None, until=None,
-                max_distance: int = 1000) -> DataFrame:
-    """Fast-mode rows of the given samples (all by default), from the folder as of ``until``."""
-    calls = C.calls_for_imputation(Run(spark, folder).tables.meth_calls(), until)
-    if samples is not None:
-        calls = calls.where(F.col("source_sample").isin(samples))
-    run = Run(spark, folder, sample_calls=calls, samples=samples)
-    return interpolate.fast_impute(run.gaps_fast, max_distance)
+def write_fast_result(base: Run, table: str, samples: list[str], until=None, max_distance: int = 1000) -> None:
+    """Writes fast-mode rows of ``samples`` (the folder as of ``until``) into ``table``.
+
+    The run for these samples shares the base run's site list and drops its own
+    caches once the rows are written.
+    """
+    calls = C.calls_for_imputation(base.tables.meth_calls(), until).where(F.col("source_sample").isin(samples))
+    run = base.for_samples(calls, samples)
+    try:
+        sinks.write_result_table(interpolate.fast_impute(run.gaps_fast, max_distance), table, samples)
+    finally:
+        run.release()
 
 
 def export_files(spark: SparkSession, folder: str, out: str, max_distance: int = 1000) -> DataFrame:
@@ -97,14 +101,15 @@ def run_in_batches(spark: SparkSession, folder: str, out: str, *, batch_size: in
     """
     table = os.path.join(out, "result")
     ledger = os.path.join(out, "finished")
-    samples = Run(spark, folder).samples
+    base = Run(spark, folder)
+    samples = base.samples
     done = _finished(spark, ledger)
     todo = [s for s in samples if s not in done]
     batches = [todo[i:i + batch_size] for i in range(0, len(todo), batch_size)]
     for n, batch in enumerate(batches):
         if max_batches is not None and n >= max_batches:
             break
-        sinks.write_result_table(fast_result(spark, folder, batch, max_distance=max_distance), table, batch)
+        write_fast_result(base, table, batch, max_distance=max_distance)
         (spark.createDataFrame([(s,) for s in batch], "source_sample string")
          .withColumn("finished_at", F.current_timestamp())
          .write.mode("append").parquet(ledger))
@@ -123,21 +128,22 @@ def refresh(spark: SparkSession, folder: str, table: str, since) -> DataFrame:
     samples with a later delivery are recomputed from their latest delivery and
     replace their partitions; every other sample is left untouched.
     """
-    calls = Run(spark, folder).tables.meth_calls()
+    base = Run(spark, folder)
+    calls = base.tables.meth_calls()
     fresh = (calls.where(is_bed_file("file_name") & (F.col("loaded_at") > F.lit(since).cast("timestamp")))
              .select(sample_of_file("file_name").alias("source_sample")).distinct())
     changed = sorted(r[0] for r in fresh.collect())
     if changed:
-        sinks.write_result_table(fast_result(spark, folder, changed), table, changed)
+        write_fast_result(base, table, changed)
     return sinks.read_result_table(spark, table)
 
 
 def build_table(spark: SparkSession, folder: str, table: str, until=None) -> None:
     """Writes the fast-mode table of the folder as it was at ``until`` (all deliveries by default)."""
-    calls = C.calls_for_imputation(Run(spark, folder).tables.meth_calls(), until)
-    names = C.sample_names(calls)
+    base = Run(spark, folder)
+    names = C.sample_names(C.calls_for_imputation(base.tables.meth_calls(), until))
     if names:
-        sinks.write_result_table(fast_result(spark, folder, names, until), table, names)
+        write_fast_result(base, table, names, until)
 
 
 def middle_delivery_time(spark: SparkSession, folder: str):

@@ -88,7 +88,7 @@ def _applied(spark: SparkSession, ledger: str) -> dict[str, object]:
 
 
 def apply_deliveries(spark: SparkSession, batch: DataFrame, folder: str, out: str, ledger: str,
-                     max_distance: int = 1000) -> list[str]:
+                     max_distance: int = 1000, base: Run | None = None) -> list[str]:
     """Recomputes fast mode for the samples whose delivery in ``batch`` is newer than the one applied.
 
     Returns the samples rewritten. The output is replaced per sample; the ledger of
@@ -110,8 +110,11 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, folder: str, out: st
         sample_of_file("file_name").alias("source_sample"), normalise_chr("chr").alias("chr"),
         "start", "end", "strand", "coverage", "percent_methylated")
     samples = sorted(s for _, _, s in take)
-    run = Run(spark, folder, sample_calls=rows, samples=samples)
-    sinks.write_result_table(interpolate.fast_impute(run.gaps_fast, max_distance), out, samples)
+    run = (base or Run(spark, folder)).for_samples(rows, samples)
+    try:
+        sinks.write_result_table(interpolate.fast_impute(run.gaps_fast, max_distance), out, samples)
+    finally:
+        run.release()
     (spark.createDataFrame([(s, t) for _, t, s in take], "source_sample string, loaded_at timestamp")
      .write.mode("append").parquet(ledger))
     return samples
@@ -127,9 +130,10 @@ def run_delivery_stream(spark: SparkSession, landing: str, folder: str, work: st
     """
     out = os.path.join(work, "result")
     ledger = os.path.join(work, "applied")
+    base = Run(spark, folder)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        apply_deliveries(spark, df, folder, out, ledger)
+        apply_deliveries(spark, df, folder, out, ledger, base=base)
 
     (_calls_stream(spark, landing, files_per_batch).writeStream
      .option("checkpointLocation", os.path.join(work, "checkpoint"))
