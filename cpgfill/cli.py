@@ -17,6 +17,7 @@ from cpgfill.operators import interpolate
 from cpgfill.plans import ml
 from cpgfill.plans.context import Run
 from cpgfill.plans.observations import unmerged_observations
+from cpgfill.plans.sitelists import require_clean_site_list
 from cpgfill.sources import bedfiles, sinks
 from cpgfill.sources.tables import read_exclusion_list, read_site_list
 
@@ -34,12 +35,16 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("-x", "--machineLearning", action="store_true", help="fill gaps with per-sample models")
     p.add_argument("-t", "--runTime", type=float, default=3600.0, help="model search budget per run, seconds")
     p.add_argument("-m", "--maxModels", type=int, default=20, help="model limit, not counting the ensemble")
+    p.add_argument("--no-check", dest="check", action="store_false",
+                   help="skip the site-list validation before the run")
     return p.parse_args(argv)
 
 
 def run(spark: SparkSession, args: argparse.Namespace):
     calls, samples, _ = bedfiles.read_bed_folder(spark, args.input, args.name)
     sites = read_site_list(spark, args.ref)
+    if args.check:
+        require_clean_site_list(sites)
     excluded = read_exclusion_list(spark, args.exclude) if args.exclude else None
     observed = None
     if not args.collapse:
@@ -47,7 +52,8 @@ def run(spark: SparkSession, args: argparse.Namespace):
     job = Run(spark, args.input, min_coverage=args.minCov, sample_calls=calls, samples=samples,
               observed=observed, sites=sites, excluded=excluded)
     if args.machineLearning:
-        result = ml.ml_impute(job, args.maxDistance, max_models=args.maxModels, max_runtime_secs=args.runTime)
+        result = ml.ml_impute(job, args.maxDistance, models_out=f"{args.output}/_models",
+                              max_models=args.maxModels, max_runtime_secs=args.runTime)
     else:
         result = interpolate.fast_impute(job.gaps_fast, args.maxDistance)
     sinks.write_sample_files(result, args.output, samples)

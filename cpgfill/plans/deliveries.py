@@ -66,3 +66,14 @@ def select_call_files(listing: DataFrame, names: str | None = None) -> DataFrame
 def file_discovery(spark: SparkSession, folder: str, names: str | None = None) -> DataFrame:
     """The call files of the incoming folder listing, optionally filtered by name patterns."""
     return select_call_files(Tables(spark, folder).input_files(), names)
+
+
+def write_latest_calls(spark: SparkSession, folder: str, out: str) -> None:
+    """Writes the current calls of every sample as a Parquet table partitioned by sample."""
+    (latest_calls(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_sample").parquet(out))
+
+
+def write_call_quarantine(spark: SparkSession, folder: str, out: str) -> None:
+    """Writes the call rows that break a validation rule to a quarantine table."""
+    call_validation(spark, folder).write.mode("overwrite").parquet(out)

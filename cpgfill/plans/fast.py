@@ -12,18 +12,30 @@ from cpgfill.operators import calls as C
 from cpgfill.operators import interpolate, textparse
 from cpgfill.plans.context import Run
 from cpgfill.plans.observations import unmerged_observations
+from cpgfill.sources import sinks
+
+
+def published(run: Run, result: DataFrame, out: str | None) -> DataFrame:
+    """Writes ``result`` as one tab-separated output per sample when ``out`` is given."""
+    if out is not None:
+        sinks.write_sample_files(result, out, run.samples)
+    return result
 
 
 def fast_impute_run(spark: SparkSession, folder: str, *, max_distance: int = 1000,
-                    min_coverage: int = 10) -> DataFrame:
-    """Every sample's methylation at every usable listed site, gaps interpolated within reach."""
+                    min_coverage: int = 10, out: str | None = None) -> DataFrame:
+    """Every sample's methylation at every usable listed site, gaps interpolated within reach.
+
+    With ``out``, also writes one tab-separated output per sample there, replacing
+    those samples' earlier outputs.
+    """
     run = Run(spark, folder, min_coverage=min_coverage)
-    return interpolate.fast_impute(run.gaps_fast, max_distance)
+    return published(run, interpolate.fast_impute(run.gaps_fast, max_distance), out)
 
 
-def unlimited_distance_fast_run(spark: SparkSession, folder: str) -> DataFrame:
+def unlimited_distance_fast_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fast mode with the distance limit off: every usable site of every sample is reported."""
-    return fast_impute_run(spark, folder, max_distance=0)
+    return fast_impute_run(spark, folder, max_distance=0, out=out)
 
 
 def missing_sites_fast(spark: SparkSession, folder: str, *, min_coverage: int = 10) -> DataFrame:
@@ -36,19 +48,26 @@ def missing_sites_ml(spark: SparkSession, folder: str, *, min_coverage: int = 10
     return Run(spark, folder, min_coverage=min_coverage).gaps_ml
 
 
-def unmerged_fast_impute_run(spark: SparkSession, folder: str, *, max_distance: int = 1000) -> DataFrame:
+def unmerged_fast_impute_run(spark: SparkSession, folder: str, *, max_distance: int = 1000,
+                             out: str | None = None) -> DataFrame:
     """Fast mode with strand merging off: each call meets the site list at its own start."""
     run = Run(spark, folder)
     latest = C.latest_calls(run.tables.meth_calls())
     run = Run(spark, folder, observed=unmerged_observations(latest), samples=run.samples)
-    return interpolate.fast_impute(run.gaps_fast, max_distance)
+    return published(run, interpolate.fast_impute(run.gaps_fast, max_distance), out)
+
 
+def raw_file_impute_run(spark: SparkSession, folder: str, *, max_distance: int = 1000,
+                        out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Fast mode starting from raw tab-separated call files instead of the typed call table.
 
-def raw_file_impute_run(spark: SparkSession, folder: str, *, max_distance: int = 1000) -> DataFrame:
-    """Fast mode starting from raw tab-separated call files instead of the typed call table."""
-    calls = textparse.calls_from_lines(Run(spark, folder).tables.bed_lines())
-    run = Run(spark, folder, sample_calls=calls)
-    return interpolate.fast_impute(run.gaps_fast, max_distance)
+    With ``quarantine``, the lines that do not parse are written there.
+    """
+    lines = Run(spark, folder).tables.bed_lines()
+    if quarantine is not None:
+        textparse.quarantine_lines(lines).write.mode("overwrite").parquet(quarantine)
+    run = Run(spark, folder, sample_calls=textparse.calls_from_lines(lines))
+    return published(run, interpolate.fast_impute(run.gaps_fast, max_distance), out)
 
 
 LAW_REASONS = ["duplicate_key", "anchor_changed", "outside_anchors", "beyond_limit", "not_listed"]

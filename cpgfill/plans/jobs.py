@@ -61,11 +61,22 @@ def write_fast_result(base: Run, table: str, samples: list[str], until=None, max
         run.release()
 
 
-def export_files(spark: SparkSession, folder: str, out: str, max_distance: int = 1000) -> DataFrame:
-    """Writes one tab-separated output per sample and reports what each holds."""
+def export_files(spark: SparkSession, folder: str, out: str, max_distance: int = 1000,
+                 check: bool = False) -> DataFrame:
+    """Writes one tab-separated output per sample and reports what each holds.
+
+    With ``check``, the site list is validated first and the result is checked
+    against the laws of fast mode; either failing stops the export before anything
+    is written.
+    """
     run = Run(spark, folder)
     samples = run.samples
     result = interpolate.fast_impute(run.gaps_fast, max_distance)
+    if check:
+        from cpgfill.plans.fast import require_lawful
+        from cpgfill.plans.sitelists import require_clean_site_list
+        require_clean_site_list(run.tables.cpg_sites())
+        require_lawful(result, run.gaps_fast, max_distance)
     sinks.write_sample_files(result, out, samples)
     names = spark.createDataFrame([(s,) for s in samples], "source_sample string").withColumn(
         "file_name", sinks.sample_file_name(F.col("source_sample")))

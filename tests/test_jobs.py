@@ -57,3 +57,15 @@ def test_incremental_refresh_equals_full_run(spark, sf001, scratch):
 def test_shared_folder_comes_from_the_session(spark):
     from cpgfill.session import shared_dir
     assert shared_dir(spark).startswith(spark.conf.get("spark.checkpoint.dir").replace("file:", ""))
+
+
+def test_checked_export_and_stored_models(spark, sf001, scratch):
+    out = os.path.join(scratch, "checked")
+    jobs.export_files(spark, sf001, out, check=True)
+    from cpgfill.plans import ml
+    ml_out = os.path.join(scratch, "ml")
+    ml.ml_impute_run(spark, sf001, out=ml_out)
+    leaders = spark.read.parquet(os.path.join(ml_out, "_models", "leaders")).collect()
+    board = spark.read.parquet(os.path.join(ml_out, "_models", "leaderboard"))
+    assert {r.source_sample for r in leaders} == {r.source_sample for r in board.where("rank = 1").collect()}
+    assert sinks.read_sample_files(spark, ml_out).where(f"value = '{sinks.HEADER}'").count() == len(leaders)
