@@ -62,6 +62,19 @@ def calls_for_imputation(calls: DataFrame, until=None) -> DataFrame:
         "percent_methylated")
 
 
+def delivered_samples(calls: DataFrame, until=None) -> list[str]:
+    """The samples of every ``.bed`` file with a delivery (as of ``until``), in code point order.
+
+    A file's latest delivery always has rows, so the files of the latest-delivery
+    table (one row per file) are exactly the samples of the current calls.
+    """
+    bed = calls.where(is_bed_file("file_name"))
+    if until is not None:
+        bed = bed.where(F.col("loaded_at") <= F.lit(until).cast("timestamp"))
+    rows = latest_delivery_times(bed).select(sample_of_file("file_name").alias("s")).collect()
+    return sorted({r[0] for r in rows})
+
+
 def sample_names(sample_calls: DataFrame) -> list[str]:
     """The distinct samples of a call table, in code point order.
 

@@ -72,7 +72,12 @@ class Run:
 
     @cached_property
     def samples(self) -> list[str]:
-        names = self._samples if self._samples is not None else calls.sample_names(self.sample_calls)
+        if self._samples is not None:
+            names = self._samples
+        elif self._sample_calls is None:
+            names = calls.delivered_samples(self.tables.meth_calls())
+        else:
+            names = calls.sample_names(self.sample_calls)
         if not names:
             raise NoSampleFiles("no '.bed' call file found")
         return names
