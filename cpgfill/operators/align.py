@@ -176,7 +176,7 @@ def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *,
 
     merged = _merge_observations(_stream(sites_b, obs_b, samples, carries))
     is_anchor = (F.col("_kind") == nb.KIND_ROW) & anchor_test(F.col("avg"), F.col("total_coverage"), F.col("over"))
-    pt = F.when(is_anchor, nb._point(F.col("start"), F.col("avg")))
+    pt = F.when(is_anchor, nb.point(F.col("start"), F.col("avg")))
     sources = (merged.withColumn("_b_src", F.coalesce(pt, F.col("_b_src")))
                .withColumn("_f_src", F.coalesce(pt, F.col("_f_src"))))
     filled = nb.finish(nb.fill_window(sources, SERIES, BUCKET, inclusive=True), "start")

@@ -32,7 +32,8 @@ KIND_ROW = 2
 KIND_CARRY_OUT = 3
 
 
-def _point(pos: Column, value: Column) -> Column:
+def point(pos: Column, value: Column) -> Column:
+    """A (position, value) pair, the unit the neighbour search carries."""
     return F.struct(pos.cast("long").alias("pos"), value.alias("val"))
 
 
@@ -56,8 +57,8 @@ def carry_rows(anchors: DataFrame, domain: DataFrame, series: Sequence[str], buc
     """
     summary = bucket_summary(anchors, series, bucket, pos, value)
     keyed = domain.select(*series, bucket).distinct().join(summary, [*series, bucket], "left")
-    last_pt = F.when(F.col("_last_pos").isNotNull(), _point(F.col("_last_pos"), F.col("_last_val")))
-    first_pt = F.when(F.col("_first_pos").isNotNull(), _point(F.col("_first_pos"), F.col("_first_val")))
+    last_pt = F.when(F.col("_last_pos").isNotNull(), point(F.col("_last_pos"), F.col("_last_val")))
+    first_pt = F.when(F.col("_first_pos").isNotNull(), point(F.col("_first_pos"), F.col("_first_val")))
     ws = Window.partitionBy(*series).orderBy(bucket)
     carried = (keyed.select(*series, bucket, last_pt.alias("_lp"), first_pt.alias("_fp"))
                .select(*series, bucket,
@@ -127,7 +128,7 @@ def nearest_anchors(rows: DataFrame, *, series: Sequence[str], bucket: str, pos:
     carries = carry_rows(anchors, domain, series, bucket, pos, value)
     if carry_partition:
         carries = carries.repartition(*carry_partition)
-    pt = F.when(F.col("_is_anchor"), _point(F.col(pos), F.col(value)))
+    pt = F.when(F.col("_is_anchor"), point(F.col(pos), F.col(value)))
     body = (flagged.withColumn("_ord", F.col(pos).cast("long")).withColumn("_kind", F.lit(KIND_ROW))
             .withColumn("_b_src", pt).withColumn("_f_src", pt).drop("_is_anchor"))
     stream = body.unionByName(carries, allowMissingColumns=True)
