@@ -36,19 +36,27 @@ SITES_PER_BUCKET = 10_000
 
 
 def site_buckets_by_count(usable: DataFrame, sites_per_bucket: int = SITES_PER_BUCKET,
-                          fine_width: int = FINE_WIDTH) -> DataFrame:
+                          fine_width: int = FINE_WIDTH, windows_per_block: int = 1_000) -> DataFrame:
     """Maps each 1 kb window holding usable sites to a bucket of about ``sites_per_bucket`` sites.
 
     Buckets are runs of consecutive windows of one chromosome, cut by a running count
     of sites, so a bucket holds at most ``sites_per_bucket + fine_width`` sites however
-    densely the sites cluster. The map has one row per window with sites; the running
-    count is a window per chromosome over those rows only.
+    densely the sites cluster. The running count is taken in two steps, so no window
+    spans a chromosome: within blocks of ``windows_per_block`` windows, plus each
+    block's offset, a running sum over the per-block totals of the chromosome.
     """
     per_window = (usable.select("chr", F.floor(F.col("start") / fine_width).cast("long").alias(FINE))
-                  .groupBy("chr", FINE).agg(F.count(F.lit(1)).alias("_n")))
-    before = F.coalesce(F.sum("_n").over(
-        Window.partitionBy("chr").orderBy(FINE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return per_window.select("chr", FINE, F.floor(before / sites_per_bucket).cast("long").alias(BUCKET))
+                  .groupBy("chr", FINE).agg(F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_block", F.floor(F.col(FINE) / windows_per_block).cast("long")))
+    within = F.coalesce(F.sum("_n").over(
+        Window.partitionBy("chr", "_block").orderBy(FINE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = per_window.groupBy("chr", "_block").agg(F.sum("_n").alias("_total"))
+    offsets = blocks.select("chr", "_block", F.coalesce(F.sum("_total").over(
+        Window.partitionBy("chr").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    counted = per_window.withColumn("_within", within).join(offsets, ["chr", "_block"])
+    before = F.col("_offset") + F.col("_within")
+    return counted.select("chr", FINE, F.floor(before / sites_per_bucket).cast("long").alias(BUCKET))
 
 
 def bucketed_by_map(df: DataFrame, bucket_map: DataFrame, partitions: int | None = None,

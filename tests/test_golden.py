@@ -91,3 +91,13 @@ def test_count_buckets_are_bounded(spark, sf001):
     sizes = run.sites_b.groupBy("chr", align.BUCKET).count().collect()
     assert max(r["count"] for r in sizes) <= 50 + align.FINE_WIDTH
     assert len(sizes) > 27
+
+
+def test_bucket_map_does_not_depend_on_block_size(spark, sf001):
+    from cpgfill.operators import align
+    usable = Run(spark, sf001).usable
+    small = align.site_buckets_by_count(usable, sites_per_bucket=30, windows_per_block=3)
+    whole = align.site_buckets_by_count(usable, sites_per_bucket=30, windows_per_block=10**9)
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(small) == rows(whole)
+    assert len({r[2] for r in rows(small)}) > 3
