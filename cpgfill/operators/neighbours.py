@@ -150,15 +150,19 @@ def ordinal_in_series(rows: DataFrame, *, series: Sequence[str], bucket: str, po
             .withColumn(name, F.col("_local") + F.col("_offset")).drop("_local", "_offset"))
 
 
-def top_k(rows: DataFrame, *, group: Sequence[str], order: Sequence, k: int, split: Sequence[str],
+def top_k(rows: DataFrame, *, group: Sequence[str], order: Sequence, k: int, split: Sequence,
           name: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, ranked 1..k, in two exact steps.
+    """The first ``k`` rows of each group in ``order``, ranked 1..k, exact, in several steps.
 
-    Each (group, split) part first keeps its own first ``k`` rows; the group's top
-    ``k`` is among those, so the second, per-group ranking sees at most ``k`` rows per
-    part instead of the whole group.
+    ``split`` is a list of finer keys, finest first (or one list of keys). Each step
+    keeps the first ``k`` rows of each (group, keys) part; a coarser part's top ``k``
+    is among those of its finer parts, so no step ranks more than ``k`` rows per part
+    of the step before it, and the last, per-group ranking sees ``k`` per coarsest part.
     """
-    first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy(*group, *split).orderBy(*order)))
-             .where(F.col("_r") <= k).drop("_r"))
-    return (first.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    levels = [list(split)] if split and isinstance(split[0], str) else [list(x) for x in split]
+    current = rows
+    for keys in levels:
+        w = Window.partitionBy(*group, *keys).orderBy(*order)
+        current = current.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    return (current.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
             .where(F.col(name) <= k))

@@ -146,7 +146,7 @@ def longest_gaps(spark: SparkSession, folder: str, k: int = 20, split_width: int
     runs = gap_run_rows(Run(spark, folder).gaps_fast).where(F.col("span").isNotNull())
     runs = runs.withColumn("_part", F.floor(F.col("first_start") / split_width))
     ranked = nb.top_k(runs, group=["source_sample"], order=[F.col("span").desc(), "chr", "first_start"],
-                      k=k, split=["chr", "_part"])
+                      k=k, split=[["chr", "_part"], ["chr"]])
     return ranked.select("source_sample", F.col("rank").cast("int").alias("rank"), "chr", "first_start",
                          "n_sites", "span")
 
