@@ -53,3 +53,30 @@ def coverage_outlier_sites(spark: SparkSession, folder: str, min_samples: int =
         F.max(F.try_divide(F.col("total_coverage"), F.col("cap"))).alias("max_depth_ratio"))
     return (per_site.where(F.col("n_at_or_over_cap") >= min_samples)
             .select("chr", "start", "n_observed", "n_at_or_over_cap", "max_depth_ratio"))
+
+
+def tissue_methylation_profile(spark: SparkSession, folder: str, max_distance: int = 1000) -> DataFrame:
+    """Per usable site and tissue: mean final methylation across the tissue's samples, and
+    the site's spread between its most and least methylated tissue.
+
+    Final values are those of fast mode (measured or filled). The tissue comes from
+    sample names of the form <donor>_<tissue>_<T|N>; other samples are left out. The
+    grid stays in its (chromosome, bucket) partitions: per-tissue means are an
+    aggregate and the spread a window over a site's tissues, neither needing a shuffle
+    of the grid.
+    """
+    from pyspark.sql import Window
+
+    from cpgfill.operators import interpolate
+    run = Run(spark, folder)
+    gaps = run.gaps(keep=(align.BUCKET,))
+    value = F.when(interpolate.within_reach(max_distance),
+                   F.when(F.col("avg").isNotNull(), F.col("avg")).otherwise(interpolate.interpolated()))
+    cells = (gaps.withColumn("tissue", F.regexp_extract("source_sample", SAMPLE_PATTERN, 2))
+             .where(F.col("tissue") != "").withColumn("_v", value).where(F.col("_v").isNotNull()))
+    per_tissue = cells.groupBy("chr", align.BUCKET, "start", "tissue").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.avg("_v").alias("mean_methylation"))
+    site = Window.partitionBy("chr", align.BUCKET, "start")
+    spread = F.max("mean_methylation").over(site) - F.min("mean_methylation").over(site)
+    return per_tissue.select("chr", "start", "tissue", "n_samples", "mean_methylation",
+                             spread.alias("tissue_spread"))
