@@ -63,3 +63,48 @@ def test_command_line_run(spark, folder, scratch):
     assert "file=imputed_b c.bed" in written and "file=imputed_empty.bed" in written
     lines = sinks.read_sample_files(spark, out).collect()
     assert sum(1 for r in lines if r.value == sinks.HEADER) == 4
+
+
+def test_folder_of_files_round_trip(spark, sf0001, scratch):
+    """BED files written from the call table give the same result as the table itself."""
+    from pyspark.sql import functions as F
+
+    import compare
+    import fixtures
+    from cpgfill import schemas
+    from cpgfill.operators import calls as C
+    from cpgfill.plans import fast
+    from cpgfill.sources import Tables
+
+    t = Tables(spark, sf0001)
+    current = C.current_call_rows(t.meth_calls()).where(
+        F.col("coverage").isNotNull() & F.col("percent_methylated").isNotNull())
+    rows = current.toPandas()
+    typed = fixtures.write_folder(
+        spark, os.path.join(scratch, "typed"),
+        calls=[tuple(r) for r in current.select(*[fd.name for fd in schemas.CALLS.fields]).collect()],
+        sites=[tuple(r) for r in t.cpg_sites().collect()],
+        excluded=[tuple(r) for r in t.excluded_sites().collect()])
+    files = os.path.join(scratch, "files")
+    os.makedirs(files)
+    for name, g in rows.groupby("file_name"):
+        with open(os.path.join(files, name), "w", encoding="utf-8") as fh:
+            fh.write("#chrom\tstart\tend\tname\tscore\tstrand\tthickStart\tthickEnd\titemRgb\tcoverage\tpercent\n")
+            for r in g.itertuples():
+                pct = int(r.percent_methylated) if float(r.percent_methylated).is_integer() else r.percent_methylated
+                fh.write(f"{r.chr}\t{r.start}\t{r.end}\t.\t{r.score}\t{r.strand}\t{r.thick_start}\t{r.thick_end}"
+                         f"\t{r.item_rgb}\t{r.coverage}\t{pct}\n")
+    out = os.path.join(scratch, "out")
+    sites = os.path.join(typed, "cpg_sites.parquet")
+    excl = os.path.join(typed, "excluded_sites.parquet")
+    cli.run(spark, cli.parse_args(["-i", files, "-r", sites, "-e", excl, "-o", out]))
+    lines = sinks.read_sample_files(spark, out).where(F.col("value") != sinks.HEADER)
+    f = F.split("value", "\t", -1)
+    empty = lambda c: F.when(c == "", None).otherwise(c)
+    parsed = lines.select(
+        F.regexp_replace(F.regexp_replace(sinks.FILE_COLUMN, "^imputed_", ""), r"\.bed$", "").alias("source_sample"),
+        f[0].alias("chr"), f[1].cast("long").alias("start"), f[2].cast("long").alias("end"),
+        empty(f[3]).alias("strand"), f[4].alias("sample"), empty(f[5]).cast("double").alias("methylation"),
+        empty(f[6]).cast("long").alias("total_coverage"))
+    want = compare.spark_rows(fast.fast_impute_run(spark, typed))
+    assert compare.spark_rows(parsed) == want
