@@ -80,7 +80,7 @@ def off_list_observations(spark: SparkSession, folder: str, min_coverage: int =
     """Merged sites that alignment discards, by sample, chromosome and cause."""
     run = Run(spark, folder)
     listed = run.tables.cpg_sites().select("chr", "start").distinct().withColumn("_listed", F.lit(True))
-    excluded = run.tables.excluded_sites().select("chr", "start").distinct().withColumn("_excl", F.lit(True))
+    excluded = run.tables.excluded_or_empty().select("chr", "start").distinct().withColumn("_excl", F.lit(True))
     flagged = (run.merged_sites.join(listed, ["chr", "start"], "left")
                .join(excluded, ["chr", "start"], "left"))
     reason = (F.when(F.col("_listed").isNull(), F.lit("not_listed"))

@@ -34,10 +34,10 @@ def require_clean_site_list(sites: DataFrame) -> None:
 def site_list_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per chromosome of the site list: sites, exclusions, usable sites and wide spacing."""
     t = Tables(spark, folder)
-    return S.site_list_summary(t.cpg_sites(), t.excluded_sites())
+    return S.site_list_summary(t.cpg_sites(), t.excluded_or_empty())
 
 
 def exclusion_list_check(spark: SparkSession, folder: str) -> DataFrame:
     """Exclusion entries that match no listed site, or are listed more than once."""
     t = Tables(spark, folder)
-    return S.exclusion_list_check(t.excluded_sites(), t.cpg_sites())
+    return S.exclusion_list_check(t.excluded_or_empty(), t.cpg_sites())

@@ -35,9 +35,18 @@ class Tables:
     def cpg_sites(self) -> DataFrame:
         return self._read("cpg_sites", schemas.SITES)
 
-    def excluded_sites(self) -> DataFrame:
+    def excluded_sites(self) -> DataFrame | None:
+        """The exclusion list, or None when the folder has none (nothing is then excluded)."""
+        from cpgfill.session import path_exists
+        if not path_exists(self.spark, os.path.join(self.folder, "excluded_sites.parquet")):
+            return None
         return self._read("excluded_sites", schemas.EXCLUDED)
 
+    def excluded_or_empty(self) -> DataFrame:
+        """The exclusion list, or an empty one with its declared schema."""
+        found = self.excluded_sites()
+        return found if found is not None else self.spark.createDataFrame([], schemas.EXCLUDED)
+
     def input_files(self) -> DataFrame:
         return self._read("input_files", schemas.INPUT_FILES)
 

@@ -101,3 +101,11 @@ def test_bucket_map_does_not_depend_on_block_size(spark, sf001):
     rows = lambda df: sorted(tuple(r) for r in df.collect())
     assert rows(small) == rows(whole)
     assert len({r[2] for r in rows(small)}) > 3
+
+
+def test_without_an_exclusion_list_nothing_is_excluded(spark, golden, tmp_path):
+    import shutil
+    folder = str(tmp_path / "no_exclusions")
+    shutil.copytree(golden, folder, ignore=shutil.ignore_patterns("excluded_sites.parquet"))
+    rows = {(r.chr, r.start) for r in fast.fast_impute_run(spark, folder).collect()}
+    assert ("1", 170) in rows
