@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cpgfill.functions import bucket_of
+from cpgfill.functions import bucket_of, normalise_chr
 from cpgfill.functions.columns import DEFAULT_BUCKET_WIDTH, SEX_CHROMOSOMES
 from cpgfill.operators import neighbours as nb
 
@@ -13,13 +13,17 @@ SITE_RULES = ["duplicate_position", "width", "prefixed_chr", "overlap"]
 
 
 def usable_sites(sites: DataFrame, excluded: DataFrame | None = None,
-                 drop_chromosomes=SEX_CHROMOSOMES) -> DataFrame:
+                 drop_chromosomes=SEX_CHROMOSOMES, normalise_names: bool = False) -> DataFrame:
     """Listed sites less the dropped chromosomes and less exactly matching exclusions.
 
-    Matching is exact and case-sensitive. The anti join is left to the planner: it
-    broadcasts the exclusion list while its file statistics are small, and shuffles
-    both sides otherwise.
+    Matching is exact and case-sensitive, so an exclusion spelled ``chr5`` excludes
+    nothing; with ``normalise_names`` both lists first lose their ``chr`` prefix, as the
+    calls do. The anti join is left to the planner: it broadcasts the exclusion list
+    while its file statistics are small, and shuffles both sides otherwise.
     """
+    if normalise_names:
+        sites = sites.withColumn("chr", normalise_chr("chr"))
+        excluded = excluded.withColumn("chr", normalise_chr("chr")) if excluded is not None else None
     keep = sites.where(~F.col("chr").isin(*drop_chromosomes)) if drop_chromosomes else sites
     if excluded is not None:
         keep = keep.join(excluded.select("chr", "start"), ["chr", "start"], "left_anti")

@@ -109,3 +109,12 @@ def test_without_an_exclusion_list_nothing_is_excluded(spark, golden, tmp_path):
     shutil.copytree(golden, folder, ignore=shutil.ignore_patterns("excluded_sites.parquet"))
     rows = {(r.chr, r.start) for r in fast.fast_impute_run(spark, folder).collect()}
     assert ("1", 170) in rows
+
+
+def test_prefixed_exclusions_match_only_when_normalised(spark):
+    from cpgfill import schemas
+    from cpgfill.operators import sites as S
+    listed = spark.createDataFrame([(1, "5", 100, 102), (2, "5", 200, 202)], schemas.SITES)
+    excluded = spark.createDataFrame([("chr5", 100, "snp")], schemas.EXCLUDED)
+    assert S.usable_sites(listed, excluded).count() == 2
+    assert S.usable_sites(listed, excluded, normalise_names=True).count() == 1
