@@ -59,7 +59,7 @@ def run_delivery_qc(spark: SparkSession, landing: str, checkpoint: str, sink: st
 
 
 def run_raw_parse(spark: SparkSession, landing: str, checkpoint: str, table: str,
-                  files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                  files_per_batch: int = 1, quarantine_out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Streams raw lines into a judged-lines table; returns (parsed calls, quarantine).
 
     A file's first line is its smallest line number over everything received, which
@@ -77,7 +77,10 @@ def run_raw_parse(spark: SparkSession, landing: str, checkpoint: str, table: str
     (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
      .trigger(availableNow=True).start().awaitTermination())
     received = spark.read.schema(schemas.BED_LINES).parquet(table).dropDuplicates(["file_name", "line_no"])
-    return textparse.parse_lines(received), textparse.quarantine_lines(received)
+    parsed, quarantine = textparse.parse_lines(received), textparse.quarantine_lines(received)
+    if quarantine_out is not None:
+        quarantine.write.mode("overwrite").parquet(quarantine_out)
+    return parsed, quarantine
 
 
 def _applied(spark: SparkSession, ledger: str) -> dict[str, object]:
