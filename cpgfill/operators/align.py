@@ -29,7 +29,6 @@ ALIGNED_COLUMNS = ["source_sample", "chr", "start", "end", "strand", "avg", "sam
 
 KIND_OBS = 1
 
-
 FINE = "_fine"
 FINE_WIDTH = 1_000
 SITES_PER_BUCKET = 10_000
@@ -71,10 +70,11 @@ def bucketed_by_map(df: DataFrame, bucket_map: DataFrame, partitions: int | None
 
 
 def bucketed(df: DataFrame, width: int, partitions: int | None = None) -> DataFrame:
-    """Adds the position bucket and hash-partitions by (chromosome, bucket).
+    """Adds a fixed-width position bucket and hash-partitions by (chromosome, bucket).
 
-    With an explicit partition count the partitioning survives a checkpoint
-    unchanged, so checkpointed sites and observations stay co-partitioned.
+    With an explicit partition count the partitioning is kept exactly (adaptive
+    execution does not coalesce it), so cached sites, observations and carries stay
+    co-partitioned.
     """
     b = df.withColumn(BUCKET, bucket_of("start", width))
     return b.repartition(partitions, *PARTITION) if partitions else b.repartition(*PARTITION)
