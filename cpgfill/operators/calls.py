@@ -207,3 +207,32 @@ def chromosome_spelling_report(calls: DataFrame, sites: DataFrame) -> DataFrame:
             .join(listed, "normalised_chr", "left")
             .select("source_sample", "raw_chr", "normalised_chr", "n_calls",
                     F.coalesce(F.col("on_list"), F.lit(False)).alias("on_site_list")))
+
+
+def _two_latest(calls: DataFrame) -> DataFrame:
+    """(file_name, loaded_at, side) of the two latest deliveries of files delivered at least twice."""
+    deliveries = calls.select("file_name", "loaded_at").distinct()
+    w = Window.partitionBy("file_name").orderBy(F.col("loaded_at").desc())
+    ranked = deliveries.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2)
+    multi = ranked.groupBy("file_name").agg(F.max("rn").alias("n")).where(F.col("n") == 2)
+    return ranked.join(multi.select("file_name"), "file_name").select(
+        "file_name", "loaded_at", F.when(F.col("rn") == 1, F.lit("new")).otherwise(F.lit("old")).alias("side"))
+
+
+def redelivery_agreement(calls: DataFrame) -> DataFrame:
+    """Per file delivered again: how well methylation agrees between its two latest deliveries.
+
+    Calls are matched by (chr as stored, start, strand); a call's value in a delivery
+    is the mean of its non-null percentages there. Only calls with a value in both
+    deliveries count. ``pearson`` is null with fewer than two calls or a constant side.
+    """
+    rows = calls.join(F.broadcast(_two_latest(calls)), ["file_name", "loaded_at"])
+    per_call = rows.groupBy("file_name", "chr", "start", "strand").agg(
+        F.avg(F.when(F.col("side") == "old", F.col("percent_methylated"))).alias("o"),
+        F.avg(F.when(F.col("side") == "new", F.col("percent_methylated"))).alias("n"))
+    both = per_call.where(F.col("o").isNotNull() & F.col("n").isNotNull())
+    constant = (F.min("o") == F.max("o")) | (F.min("n") == F.max("n"))
+    return both.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_shared"),
+        F.avg(F.abs(F.col("n") - F.col("o"))).alias("mean_abs_diff"),
+        F.when((F.count(F.lit(1)) >= 2) & ~constant, F.corr("o", "n")).alias("pearson"))

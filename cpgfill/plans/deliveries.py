@@ -77,3 +77,8 @@ def write_latest_calls(spark: SparkSession, folder: str, out: str) -> None:
 def write_call_quarantine(spark: SparkSession, folder: str, out: str) -> None:
     """Writes the call rows that break a validation rule to a quarantine table."""
     call_validation(spark, folder).write.mode("overwrite").parquet(out)
+
+
+def redelivery_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file delivered again, agreement of methylation between its two latest deliveries."""
+    return C.redelivery_agreement(Tables(spark, folder).meth_calls())
