@@ -231,8 +231,14 @@ def redelivery_agreement(calls: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("side") == "old", F.col("percent_methylated"))).alias("o"),
         F.avg(F.when(F.col("side") == "new", F.col("percent_methylated"))).alias("n"))
     both = per_call.where(F.col("o").isNotNull() & F.col("n").isNotNull())
-    constant = (F.min("o") == F.max("o")) | (F.min("n") == F.max("n"))
-    return both.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_shared"),
-        F.avg(F.abs(F.col("n") - F.col("o"))).alias("mean_abs_diff"),
-        F.when((F.count(F.lit(1)) >= 2) & ~constant, F.corr("o", "n")).alias("pearson"))
+    o, n = F.col("o"), F.col("n")
+    sums = both.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_shared"), F.avg(F.abs(n - o)).alias("mean_abs_diff"),
+        F.sum(o).alias("so"), F.sum(n).alias("sn"), F.sum(o * o).alias("soo"), F.sum(n * n).alias("snn"),
+        F.sum(o * n).alias("son"),
+        ((F.min(o) == F.max(o)) | (F.min(n) == F.max(n))).alias("_constant"))
+    k = F.col("n_shared")
+    cov = k * F.col("son") - F.col("so") * F.col("sn")
+    spread = (k * F.col("soo") - F.col("so") ** 2) * (k * F.col("snn") - F.col("sn") ** 2)
+    pearson = F.when((k >= 2) & ~F.col("_constant"), F.try_divide(cov, F.sqrt(spread)))
+    return sums.select("file_name", "n_shared", "mean_abs_diff", pearson.alias("pearson"))

@@ -124,3 +124,26 @@ def test_leader_predictions_keep_their_keys(spark, sf001):
     want = compare.spark_rows(ml.ml_prediction_set(spark, sf001), keys)
     assert compare.spark_rows(preds, keys) == want
     assert preds.where("predict IS NULL").count() == 0
+
+
+def test_redelivery_agreement_edge_rules(spark):
+    """Made-up deliveries: one shared call, a constant side, null percentages, calls in one delivery only."""
+    import datetime
+
+    import fixtures
+    from cpgfill import schemas
+    from cpgfill.operators import calls as C
+    t1, t2 = datetime.datetime(2026, 5, 1), datetime.datetime(2026, 6, 1)
+    rows = [
+        fixtures.call_row("one.bed", "chr1", 10, "+", 9, 40.0, t1), fixtures.call_row("one.bed", "chr1", 10, "+", 9, 50.0, t2),
+        fixtures.call_row("flat.bed", "chr1", 10, "+", 9, 40.0, t1), fixtures.call_row("flat.bed", "chr1", 10, "+", 9, 60.0, t2),
+        fixtures.call_row("flat.bed", "chr1", 20, "+", 9, 40.0, t1), fixtures.call_row("flat.bed", "chr1", 20, "+", 9, 70.0, t2),
+        fixtures.call_row("flat.bed", "chr1", 30, "+", 9, None, t1), fixtures.call_row("flat.bed", "chr1", 30, "+", 9, 70.0, t2),
+        fixtures.call_row("flat.bed", "chr1", 40, "+", 9, 10.0, t2),
+        fixtures.call_row("once.bed", "chr1", 10, "+", 9, 40.0, t1),
+    ]
+    got = {r.file_name: r for r in C.redelivery_agreement(spark.createDataFrame(rows, schemas.CALLS)).collect()}
+    assert set(got) == {"one.bed", "flat.bed"}
+    assert (got["one.bed"].n_shared, got["one.bed"].mean_abs_diff, got["one.bed"].pearson) == (1, 10.0, None)
+    assert got["flat.bed"].n_shared == 2 and got["flat.bed"].mean_abs_diff == 25.0
+    assert got["flat.bed"].pearson is None
