@@ -8,22 +8,16 @@ where they come first and are removed elsewhere, after their bytes have been com
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cpgfill.llm.expressions import let
 from cpgfill.session import checkpointed
 
 #: One line in so many ends a chunk.
 LINES_PER_CHUNK = 3
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def chunks(text: Column) -> Column:
     """The chunks of a text in order, as an array of texts; joined by newlines they are the text."""
 
@@ -33,11 +27,11 @@ def chunks(text: Column) -> Column:
         return F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (i > 1) & (F.pmod(rolling(i), F.lit(LINES_PER_CHUNK)) == 0))
 
     def cut(lines: Column) -> Column:
-        return _let(_let(F.transform(lines, lambda line: F.xxhash64(line)), ends), lambda stops: F.transform(
-            stops, lambda stop, k: _let(F.when(k == 0, 0).otherwise(F.get(stops, k - 1)), lambda start: F.array_join(
+        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), lambda stops: F.transform(
+            stops, lambda stop, k: let(F.when(k == 0, 0).otherwise(F.get(stops, k - 1)), lambda start: F.array_join(
                 F.slice(lines, start + 1, stop - start), "\n"))))
 
-    return _let(F.split(text, "\n", -1), cut)
+    return let(F.split(text, "\n", -1), cut)
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -57,7 +51,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     marked = checkpointed(places.join(repeated, "hash").select("hash", "place.row", "place.at", (F.col("place") == F.col("first")).alias("stays")))
 
     marks = marked.groupBy("row").agg(F.collect_set(F.struct("at", "hash")).alias("marks"))
-    texts = keyed.select(F.col(key).alias("row"), "text").join(marks, "row").select(F.inline(_let(
+    texts = keyed.select(F.col(key).alias("row"), "text").join(marks, "row").select(F.inline(let(
         chunks(F.col("text")), lambda parts: F.transform("marks", lambda m: F.struct(m["hash"].alias("hash"), F.get(parts, m["at"]).alias("chunk"))))))
     equal = texts.groupBy("hash").agg(F.min("chunk").alias("least"), F.max("chunk").alias("most")).where("least = most")
     removed = marked.where("not stays").join(equal.select("hash"), "hash").groupBy(F.col("row").alias(joined)).agg(F.collect_set("at").alias(gone))
