@@ -55,7 +55,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
         parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("hashes")]
         every = np.sort(np.concatenate(parts))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        bits = [np.packbits(np.isin(part, repeated)).tobytes() for part in parts]
+        ends = np.append(repeated, np.uint64(0))  # past the last hash, where nothing is found
+        bits = [np.packbits((ends[np.searchsorted(repeated, part)] == part) & (part <= repeated[-1:].max(initial=0))).tobytes() for part in parts]
         return pa.table({"chunk": group.column("chunk"), "bucket": group.column("bucket"), "bits": pa.array(bits, pa.binary())})
 
     def cut(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
