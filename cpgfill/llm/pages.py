@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Pages of a host that must have a node before its importance counts, and the importance it then needs.
 LEAST_PAGES, LEAST_IMPORTANCE = 4, 0.3
+#: Parts that the pages of every host are dealt into, so that no task gets all pages of a large one.
+HOST_PARTS = 64
 
 #: Elements without content, elements whose content is not text, and elements that are never main text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -185,7 +187,9 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = [Page(html.as_py()).main_text(set(nodes.as_py() or ())) for html, nodes in zip(batch.column("html"), batch.column("nodes"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    joined = hosted.join(unimportant_nodes(hosted), "host", "left").select("page_id", "url", "html", "nodes")
+    part = F.pmod(F.xxhash64("page_id", "html"), F.lit(HOST_PARTS)).cast("int").alias("part")
+    nodes = unimportant_nodes(hosted).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    joined = hosted.select("*", part).join(nodes, ["host", "part"], "left").select("page_id", "url", "html", "nodes")
     return joined.mapInArrow(run, "page_id long, url string, text string, n_chars long")
 
 
