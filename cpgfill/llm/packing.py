@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text in a group, on average: some thousand documents and over a thousand sequences.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 8 << 20
 #: Words whose ids a task remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -75,28 +76,41 @@ def pack_lengths(lengths: list[int], size: int) -> list[list[tuple[int, int, int
 
 
 class WordTokenizer:
-    """Token ids of texts, by a tokenizer that drops white space and never joins words across it.
+    """Token ids of texts, by a tokenizer that ignores case and white space and splits punctuation off words.
 
-    Each distinct word is tokenized once and remembered.
+    So a word's ids are those of its lower-case form without the closing marks, and then those of
+    the marks. Each of the two is tokenized once and remembered.
     """
 
+    MARKS = b".,;:!?|&%$#*"
+
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.encode().split() for text in texts]  # bytes are split at ASCII white space only
+        # Bytes are split at ASCII white space only, and only ASCII letters change case.
+        split = [text.encode().lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         known = self.known
-        new = iter({w for words in split for w in words if w not in known})
-        while some := list(islice(new, 50_000)):
+        new = {w for words in split for w in words if w not in known}
+        parts = {w: (core, w[len(core):]) for w in new if (core := w.rstrip(self.MARKS)) and core.decode()[-1].isalpha()}
+        whole = iter({p for w in new for p in parts.get(w, (w,)) if p and p not in known})
+        while some := list(islice(whole, 50_000)):
             for word, encoded in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
                 known[word] = np.array(encoded.ids, "<u4").tobytes()
+        known.update({w: known[core] + known[marks] for w, (core, marks) in parts.items() if marks})
         return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which later tasks find with the words it knows."""
+    return WordTokenizer(definition)
+
+
 def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2) -> DataFrame:
     """Pack every document into sequences of at most `size` tokens; one row per piece.
 
@@ -108,14 +122,10 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2) ->
     """
     total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
-    loaded: list[WordTokenizer] = []
-
     def run(key: tuple, group: pa.Table) -> pa.Table:
-        if not loaded:
-            loaded.append(WordTokenizer(tokenizer))
-        ids = []
+        words, ids = word_tokenizer(tokenizer), []
         for batch in group.select(["text"]).to_batches(max_chunksize=256):
-            ids += loaded[0].ids([text or "" for text in batch.column("text").to_pylist()])
+            ids += words.ids([text or "" for text in batch.column("text").to_pylist()])
         ids = [np.append(x, np.uint32(end_id)).astype("<u4") for x in ids]
         doc_ids = group.column("doc_id").to_pylist()
         rows = []
