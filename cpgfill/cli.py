@@ -4,12 +4,14 @@
         [--name pattern,pattern] [--minCov 10] [--maxDistance 1000] [--no-collapse]
         [--machineLearning --runTime 3600 --maxModels 20]
 
-Writes one tab-separated output per sample under ``--output``.
+Writes one tab-separated output per sample under ``--output``, and the lines that could not be
+parsed to the Parquet folder ``_quarantine`` there; their number is reported.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +43,7 @@ def parse_args(argv=None) -> argparse.Namespace:
 
 
 def run(spark: SparkSession, args: argparse.Namespace):
-    calls, samples, _ = bedfiles.read_bed_folder(spark, args.input, args.name)
+    calls, samples, bad_lines = bedfiles.read_bed_folder(spark, args.input, args.name)
     sites = read_site_list(spark, args.ref)
     if args.check:
         require_clean_site_list(sites)
@@ -57,6 +59,10 @@ def run(spark: SparkSession, args: argparse.Namespace):
     else:
         result = interpolate.fast_impute(job.gaps_fast, args.maxDistance)
     sinks.write_sample_files(result, args.output, samples)
+    quarantine = f"{args.output}/_quarantine"
+    bad_lines.write.mode("overwrite").parquet(quarantine)
+    if bad := spark.read.parquet(quarantine).count():
+        print(f"{bad} lines could not be parsed; see {quarantine}", file=sys.stderr)
     return result
 
 

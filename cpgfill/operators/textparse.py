@@ -3,7 +3,7 @@
 Each file's first line (its smallest line number) is skipped whatever it holds: a
 ``track`` line, a column header, or data that is lost. Every other line loses one
 trailing carriage return and is split on tabs; it is good when it has at least 11
-fields, fields 2, 3 and 10 are all digits and field 11 is a decimal number. Bad
+fields, fields 2, 3 and 10 are all digits and fit a long, and field 11 is a decimal number. Bad
 lines go to a quarantine with the first reason that applies.
 """
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cpgfill.functions import normalise_chr, sample_of_file
 
 MIN_FIELDS = 11
-DIGITS = r"^[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DIGITS = r"^[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 PARSED_COLUMNS = ["source_sample", "line_no", "chr", "start", "end", "strand", "coverage", "percent_methylated"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
@@ -38,10 +38,12 @@ def _field(i: int) -> Column:
 
 def judged(lines: DataFrame) -> DataFrame:
     """Adds ``_f`` (the tab fields) and ``reason`` (null for a good line)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     df = lines.withColumn("_text", text).withColumn("_f", F.split(F.col("_text"), "\t", -1))
     numbers_ok = (_field(2).rlike(DIGITS) & _field(3).rlike(DIGITS) & _field(10).rlike(DIGITS)
                   & _field(11).rlike(DECIMAL))
+    for i in (2, 3, 10):  # digits that do not fit a long are no number either
+        numbers_ok = numbers_ok & _field(i).try_cast("long").isNotNull()
     reason = (F.when(F.length("_text") == 0, F.lit("empty"))
               .when(F.col("_text").startswith("#"), F.lit("comment"))
               .when(F.size("_f") < MIN_FIELDS, F.lit("too_few_fields"))

@@ -161,9 +161,12 @@ def redelivery_result_diff(spark: SparkSession, folder: str, max_distance: int =
     diff = F.abs(F.col("n_m") - F.col("o_m"))
     value_changed = (F.col("o_m").isNull() != F.col("n_m").isNull()) | F.coalesce(diff > 1e-9, F.lit(False))
     changed = in_both & ((F.col("o_s") != F.col("n_s")) | value_changed)
-    return both.groupBy("source_sample").agg(
+    counts = both.groupBy("source_sample").agg(
         F.count("o").alias("n_old"), F.count("n").alias("n_new"),
         F.count(F.when(F.col("o").isNull(), 1)).alias("n_added"),
         F.count(F.when(F.col("n").isNull(), 1)).alias("n_removed"),
         F.count(F.when(changed, 1)).alias("n_changed"),
         F.max(F.when(in_both, diff)).alias("max_abs_change"))
+    # A sample without any result row in either delivery still gets its line of zeros.
+    samples = twice.select(sample_of_file("file_name").alias("source_sample")).distinct()
+    return samples.join(counts, "source_sample", "left").na.fill(0, ["n_old", "n_new", "n_added", "n_removed", "n_changed"])

@@ -77,3 +77,11 @@ def test_file_selection(spark):
     assert {r.source_sample for r in deliveries.select_call_files(listing, "_T,nomatch").collect()} == {"x_T"}
     with pytest.raises(NoSampleFiles):
         deliveries.select_call_files(listing, "zzz")
+
+
+def test_only_one_carriage_return_and_no_oversized_number(spark):
+    good = "chr1\t10\t11\t.\t5\t+\t10\t11\t0,0,0\t5\t50"
+    lines = ["header", good + "\r", good + "\r\r", good.replace("\t10\t11\t.", "\t12345678901234567890\t11\t.")]
+    df = spark.createDataFrame([("a.bed", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    assert [r.line_no for r in textparse.parse_lines(df).collect()] == [1]
+    assert {r.line_no: r.reason for r in textparse.quarantine_lines(df).collect()} == {2: "bad_number", 3: "bad_number"}
