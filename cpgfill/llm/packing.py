@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Bytes of text in a group, on average: some thousand documents and over a thousand sequences.
 GROUP_BYTES = 8 << 20
 #: Words whose ids a task remembers.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_600_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
