@@ -6,12 +6,14 @@ once by (chromosome, bucket), where a bucket is a run of 1 kb windows holding ab
 fixed number of usable sites; the sample grid is made inside each site
 partition by exploding the sample list, and the observations are merged into it by
 a window over the union of both, partitioned by (sample, chromosome, bucket) and
-ordered by position. The same sorted window stream then carries the neighbour search
+ordered by position. Large cohorts are dealt into sample groups and every bucket is split
+by group, so sites times samples per bucket stay bounded however many samples there are. The same sorted window stream then carries the neighbour search
 (see :mod:`cpgfill.operators.neighbours`), so the grid is sorted exactly once.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +34,12 @@ KIND_OBS = 1
 FINE = "_fine"
 FINE_WIDTH = 1_000
 SITES_PER_BUCKET = 10_000
+SAMPLES_PER_GROUP = 200
+WINDOWS_PER_BLOCK = 1_000
 
 
 def site_buckets_by_count(usable: DataFrame, sites_per_bucket: int = SITES_PER_BUCKET,
-                          fine_width: int = FINE_WIDTH, windows_per_block: int = 1_000) -> DataFrame:
+                          fine_width: int = FINE_WIDTH, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """Maps each 1 kb window holding usable sites to a bucket of about ``sites_per_bucket`` sites.
 
     Buckets are runs of consecutive windows of one chromosome, cut by a running count
@@ -58,15 +62,51 @@ def site_buckets_by_count(usable: DataFrame, sites_per_bucket: int = SITES_PER_B
     return counted.select("chr", FINE, F.floor(before / sites_per_bucket).cast("long").alias(BUCKET))
 
 
-def bucketed_by_map(df: DataFrame, bucket_map: DataFrame, partitions: int | None = None,
-                    fine_width: int = FINE_WIDTH) -> DataFrame:
-    """Adds the bucket of each row's window and hash-partitions by (chromosome, bucket).
+def bucket_cuts(bucket_map: DataFrame, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
+    """The bucket map as one row per block of windows: where in the block each bucket begins.
 
-    Rows in windows without usable sites are dropped: they can never meet a site.
+    Its size depends on the length of the genome alone (about 3,000 rows for a human one),
+    so it can always be broadcast.
     """
-    b = (df.withColumn(FINE, F.floor(F.col("start") / fine_width).cast("long"))
-         .join(bucket_map, ["chr", FINE]).drop(FINE))
-    return b.repartition(partitions, *PARTITION) if partitions else b.repartition(*PARTITION)
+    block = F.floor(F.col(FINE) / windows_per_block).cast("long").alias("_block")
+    starts = bucket_map.groupBy("chr", block, BUCKET).agg(F.min(FINE).alias("_from"))
+    return starts.groupBy("chr", "_block").agg(
+        F.array_sort(F.collect_list(F.struct("_from", BUCKET))).alias("_cuts"))
+
+
+def with_bucket(df: DataFrame, cuts: DataFrame, fine_width: int = FINE_WIDTH,
+                windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
+    """Adds the bucket of each row's position, from the broadcast :func:`bucket_cuts`.
+
+    Rows in blocks without usable sites are dropped: they can never meet a site.
+    """
+    fine = F.floor(F.col("start") / fine_width).cast("long")
+    begun = F.filter("_cuts", lambda c: c["_from"] <= F.col(FINE))
+    bucket = F.coalesce(F.try_element_at(begun, F.lit(-1))[BUCKET], F.col("_cuts")[0][BUCKET])
+    return (df.withColumn(FINE, fine)
+            .withColumn("_block", F.floor(F.col(FINE) / windows_per_block).cast("long"))
+            .join(F.broadcast(cuts), ["chr", "_block"])
+            .withColumn(BUCKET, bucket).drop(FINE, "_block", "_cuts"))
+
+
+def partitioned(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partitions by (chromosome, bucket)."""
+    return df.repartition(partitions, *PARTITION) if partitions else df.repartition(*PARTITION)
+
+
+def split_sites(sites: DataFrame, groups: int) -> DataFrame:
+    """Repeats every site once per sample group, each copy in that group's part of the bucket.
+
+    Parts are numbered so that, within one group, they keep the order of the buckets.
+    """
+    group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_group")
+    return sites.select("*", group).withColumn(BUCKET, F.col(BUCKET) * groups + F.col("_group")).drop("_group")
+
+
+def split_observations(obs: DataFrame, groups: int) -> DataFrame:
+    """Moves every observation to its sample group's part of the bucket."""
+    group = F.crc32(F.col("source_sample").cast("binary")) % groups
+    return obs.withColumn(BUCKET, F.col(BUCKET) * groups + group)
 
 
 def bucketed(df: DataFrame, width: int, partitions: int | None = None) -> DataFrame:
@@ -76,8 +116,7 @@ def bucketed(df: DataFrame, width: int, partitions: int | None = None) -> DataFr
     execution does not coalesce it), so cached sites, observations and carries stay
     co-partitioned.
     """
-    b = df.withColumn(BUCKET, bucket_of("start", width))
-    return b.repartition(partitions, *PARTITION) if partitions else b.repartition(*PARTITION)
+    return partitioned(df.withColumn(BUCKET, bucket_of("start", width)), partitions)
 
 
 def masked(avg: Column, total_coverage: Column, over: Column, min_coverage: int) -> Column:
@@ -101,21 +140,32 @@ def observations_on_list(sites_b: DataFrame, obs_b: DataFrame) -> DataFrame:
         "_site", "_listed")
 
 
-def sample_grid(sites_b: DataFrame, samples: Sequence[str]) -> DataFrame:
+def _names(samples: Sequence[str], groups: int) -> Column:
+    """The samples of a row's bucket: all of them, or those of its sample group."""
+    def listed(names):
+        return F.array(*[F.lit(s) for s in names]) if names else F.array().cast("array<string>")
+
+    if groups == 1:
+        return listed(samples)
+    dealt = [[s for s in samples if zlib.crc32(s.encode()) % groups == g] for g in range(groups)]
+    return F.array(*[listed(names) for names in dealt])[(F.col(BUCKET) % groups).cast("int")]
+
+
+def sample_grid(sites_b: DataFrame, samples: Sequence[str], groups: int = 1) -> DataFrame:
     """Every usable site once per sample; a narrow explode, so the partitioning stays."""
-    names = F.array(*[F.lit(s) for s in samples]) if samples else F.array().cast("array<string>")
-    return sites_b.select(F.explode(names).alias("source_sample"), "chr", BUCKET, "start", "end", "site_id")
+    return sites_b.select(F.explode(_names(samples, groups)).alias("source_sample"),
+                          "chr", BUCKET, "start", "end", "site_id")
 
 
-def site_buckets(sites_b: DataFrame, samples: Sequence[str]) -> DataFrame:
+def site_buckets(sites_b: DataFrame, samples: Sequence[str], groups: int = 1) -> DataFrame:
     """Every (sample, chromosome, bucket) that has usable sites: the carry domain."""
-    names = F.array(*[F.lit(s) for s in samples]) if samples else F.array().cast("array<string>")
     return sites_b.select("chr", BUCKET).distinct().select(
-        F.explode(names).alias("source_sample"), "chr", BUCKET)
+        F.explode(_names(samples, groups)).alias("source_sample"), "chr", BUCKET)
 
 
-def _stream(sites_b: DataFrame, obs_b: DataFrame, samples: Sequence[str], carries: DataFrame | None) -> DataFrame:
-    grid = (sample_grid(sites_b, samples)
+def _stream(sites_b: DataFrame, obs_b: DataFrame, samples: Sequence[str], carries: DataFrame | None,
+            groups: int) -> DataFrame:
+    grid = (sample_grid(sites_b, samples, groups)
             .withColumn("_ord", F.col("start")).withColumn("_kind", F.lit(nb.KIND_ROW)))
     obs = (obs_b.select("source_sample", "chr", BUCKET, "start", *OBS_FIELDS)
            .withColumn("_ord", F.col("start")).withColumn("_kind", F.lit(KIND_OBS)))
@@ -125,8 +175,19 @@ def _stream(sites_b: DataFrame, obs_b: DataFrame, samples: Sequence[str], carrie
     return stream
 
 
-# Tie-break among several observations of one site (possible without strand merging):
-# the one sorting last, the deepest, meets the grid row.
+def one_per_site(observed: DataFrame) -> DataFrame:
+    """One observation per sample and position: the deepest, then the one of largest value and strand.
+
+    Needed where strands are not merged, since two calls can then share a position. The
+    choice comes before any search for neighbours, so all rows see the same anchor.
+    """
+    order = ["total_coverage", "avg", "strand"]
+    rest = [c for c in observed.columns if c not in ("source_sample", "chr", "start", *order)]
+    best = observed.groupBy("source_sample", "chr", "start").agg(F.max(F.struct(*order, *rest)).alias("_best"))
+    return best.select("source_sample", "chr", "start", "_best.*").select(*observed.columns)
+
+
+# Observations are unique per site (see one_per_site); the further columns keep the order fixed.
 MERGE_ORDER = ("_ord", "_kind", "total_coverage", "avg", "strand")
 
 
@@ -147,18 +208,19 @@ def _merge_observations(stream: DataFrame) -> DataFrame:
 
 def aligned_sites(usable: DataFrame, observed: DataFrame, samples: Sequence[str],
                   bucket_width: int = DEFAULT_BUCKET_WIDTH, sites_b: DataFrame | None = None,
-                  obs_b: DataFrame | None = None) -> DataFrame:
+                  obs_b: DataFrame | None = None, groups: int = 1) -> DataFrame:
     """One row per (sample, usable site) with the sample's observation or nulls."""
     sites_b = sites_b if sites_b is not None else bucketed(usable, bucket_width)
     obs_b = obs_b if obs_b is not None else bucketed(observed, bucket_width)
-    merged = _merge_observations(_stream(sites_b, obs_b, samples, None))
+    merged = _merge_observations(_stream(sites_b, obs_b, samples, None, groups))
     return merged.select(*ALIGNED_COLUMNS)
 
 
 def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *, min_coverage: int = 10,
               neighbours_before_mask: bool = False, bucket_width: int = DEFAULT_BUCKET_WIDTH,
               keep: Sequence[str] = (), sites_b: DataFrame | None = None,
-              obs_b: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+              obs_b: DataFrame | None = None, partitions: int | None = None,
+              groups: int = 1) -> DataFrame:
     """Aligns, masks unreliable sites and finds every row's nearest anchors.
 
     Fast mode (default): the mask comes first and anchors are the sites whose masked
@@ -167,7 +229,8 @@ def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *,
     unmasked value is kept as ``methylation``. ``keep`` names extra grid columns to
     keep (``site_id``, or the bucket column for reports that group by site).
     ``sites_b`` / ``obs_b`` are the inputs already bucketed (see :func:`bucketed`)
-    with ``partitions`` partitions, so the carries are partitioned to match.
+    with ``partitions`` partitions, so the carries are partitioned to match; ``groups`` is
+    the number of sample groups their buckets are split into.
     """
     sites_b = sites_b if sites_b is not None else bucketed(usable, bucket_width, partitions)
     obs_b = obs_b if obs_b is not None else bucketed(observed, bucket_width, partitions)
@@ -179,10 +242,10 @@ def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *,
 
     listed = observations_on_list(sites_b, obs_b)
     anchors = listed.where(anchor_test(F.col("avg"), F.col("total_coverage"), F.col("over")))
-    carries = nb.carry_rows(anchors, site_buckets(sites_b, samples), SERIES, BUCKET, "start", "avg")
-    carries = carries.repartition(partitions, *PARTITION) if partitions else carries.repartition(*PARTITION)
+    carries = nb.carry_rows(anchors, site_buckets(sites_b, samples, groups), SERIES, BUCKET, "start", "avg")
+    carries = partitioned(carries, partitions)
 
-    merged = _merge_observations(_stream(sites_b, obs_b, samples, carries))
+    merged = _merge_observations(_stream(sites_b, obs_b, samples, carries, groups))
     is_anchor = (F.col("_kind") == nb.KIND_ROW) & anchor_test(F.col("avg"), F.col("total_coverage"), F.col("over"))
     pt = F.when(is_anchor, nb.point(F.col("start"), F.col("avg")))
     sources = (merged.withColumn("_b_src", F.coalesce(pt, F.col("_b_src")))
@@ -195,13 +258,3 @@ def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *,
     return filled.withColumn("avg", masked_avg).select(
         "source_sample", "chr", "start", "end", "strand", "avg", *extra, "sample", "total_coverage", "over",
         "b_start", "f_start", "b_meth", "f_meth", "b_dist", "f_dist", *keep)
-
-
-def usable_observations(usable: DataFrame, observed: DataFrame,
-                        bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Observed sites that lie on the usable site list, with their position bucket.
-
-    The anchors of every sample come from these rows alone, so reports over anchors
-    never need the samples-by-sites grid.
-    """
-    return observations_on_list(bucketed(usable, bucket_width), bucketed(observed, bucket_width))

@@ -22,7 +22,7 @@ def tumour_normal_differences(spark: SparkSession, folder: str, shift: float = S
     where the tumour is at least ``shift`` points above / below the normal; with
     several samples of one kind, their mean is used.
     """
-    anchors = Run(spark, folder).anchors
+    anchors = Run(spark, folder, samples_per_group=None).anchors
     named = (anchors.withColumn("donor", F.regexp_extract("source_sample", SAMPLE_PATTERN, 1))
              .withColumn("tissue", F.regexp_extract("source_sample", SAMPLE_PATTERN, 2))
              .withColumn("kind", F.regexp_extract("source_sample", SAMPLE_PATTERN, 3))
@@ -46,7 +46,7 @@ def coverage_outlier_sites(spark: SparkSession, folder: str, min_samples: int =
     belong on the exclusion list. Aggregated per site in place, without a shuffle of
     the observations.
     """
-    listed = Run(spark, folder).listed_observations
+    listed = Run(spark, folder, samples_per_group=None).listed_observations
     per_site = listed.groupBy("chr", align.BUCKET, "start").agg(
         F.count(F.lit(1)).alias("n_observed"),
         F.count(F.when(F.col("over") >= 0, 1)).alias("n_at_or_over_cap"),
@@ -68,7 +68,7 @@ def tissue_methylation_profile(spark: SparkSession, folder: str, max_distance: i
     from pyspark.sql import Window
 
     from cpgfill.operators import interpolate
-    run = Run(spark, folder)
+    run = Run(spark, folder, samples_per_group=None)
     gaps = run.gaps(keep=(align.BUCKET,))
     value = F.when(interpolate.within_reach(max_distance),
                    F.when(F.col("avg").isNotNull(), F.col("avg")).otherwise(interpolate.interpolated()))

@@ -1,33 +1,36 @@
 """Shared building blocks of the jobs over one data folder.
 
-Each property is a lazily defined DataFrame; nothing runs until a job's result is
-written or collected, so Catalyst optimizes each job as one plan.
+Each property is a DataFrame built when it is first asked for. Most are lazy; the bucketed
+sites and observations and the merged-site checkpoint are computed at once, so building a job
+already runs a few Spark jobs.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpgfill.functions.columns import DEFAULT_BUCKET_WIDTH
+from cpgfill.functions.columns import DEFAULT_BUCKET_WIDTH, bucket_of
 from cpgfill.operators import align, calls, coverage, sites, strands
 from cpgfill.session import checkpointed
 from cpgfill.sources import Tables
 
 
-def _kept(df: DataFrame, counts: dict | None = None, name: str = "") -> DataFrame:
-    """Persists and fills the cache at once; records the row count in ``counts``.
+def _kept(df: DataFrame, version: str) -> DataFrame:
+    """Persists and fills the cache at once.
 
     Only a filled cache reports its final hash partitioning to the plans that
-    read it, which lets the window over the sample grid skip a shuffle.
+    read it, which lets the window over the sample grid skip a shuffle. Spark reuses a
+    cache for any equal plan, also after the files under it were replaced. ``version``
+    becomes part of the plan (as a condition that is always true), so caches are shared
+    only between runs that read the same version of the input.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    if counts is not None:
-        counts[name] = n
+    df = df.where(F.lit(version).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
     return df
 
 
@@ -43,7 +46,8 @@ class Run:
                  observed: DataFrame | None = None, samples: list[str] | None = None,
                  sites: DataFrame | None = None, excluded: DataFrame | None = None,
                  single_strand: str = "drop", cap_permille: int | None = coverage.CAP_PERMILLE,
-                 sites_per_bucket: int | None = align.SITES_PER_BUCKET, base: "Run | None" = None):
+                 sites_per_bucket: int | None = align.SITES_PER_BUCKET,
+                 samples_per_group: int | None = align.SAMPLES_PER_GROUP, base: "Run | None" = None):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.min_coverage = min_coverage
@@ -53,8 +57,10 @@ class Run:
         self._samples = samples
         self._sites = sites
         self.sites_per_bucket = sites_per_bucket
-        self._counts: dict = {}
-        # A run over the same folder whose site-list side (usable sites, bucket map,
+        # None keeps all samples of a bucket together, for reports that compare them site by site.
+        self.samples_per_group = samples_per_group
+        self._version = uuid.uuid4().hex
+        # A run over the same folder whose site-list side (usable sites, bucket cuts,
         # bucketed sites) this run shares instead of building its own.
         self._base = base
         # Without a site count per bucket, buckets are fixed position windows.
@@ -97,13 +103,15 @@ class Run:
         return Run(self.spark, self.tables.folder, min_coverage=self.min_coverage, bucket_width=self.bucket_width,
                    sample_calls=sample_calls, samples=samples, sites=self._sites, excluded=self._excluded,
                    single_strand=self.single_strand, cap_permille=self.cap_permille,
-                   sites_per_bucket=self.sites_per_bucket, base=self)
+                   sites_per_bucket=self.sites_per_bucket, samples_per_group=self.samples_per_group,
+                   base=self)
 
     def release(self) -> None:
         """Drops the caches this run made (not those of a shared base run)."""
-        for name in ["observed_b", "merged_checkpoint"] + ([] if self._base else ["sites_b", "bucket_map"]):
+        for name in ["observed_b", "merged_checkpoint", "sites_b"] + ([] if self._base else ["whole_sites_b", "bucket_cuts"]):
             df = self.__dict__.pop(name, None)
-            if df is not None:
+            shared = self._base is not None and df is self._base.__dict__.get("whole_sites_b")
+            if df is not None and not shared:
                 df.unpersist()
 
     @cached_property
@@ -119,30 +127,32 @@ class Run:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     @cached_property
-    def bucket_map(self) -> DataFrame:
-        """Which bucket each 1 kb window of the site list belongs to (see ``align``)."""
+    def site_version(self) -> str:
+        """Names the state of the files that the site list is read from."""
         if self._base is not None:
-            return self._base.bucket_map
-        if self._fixed_width:
-            return None
-        return _kept(align.site_buckets_by_count(self.usable, self.sites_per_bucket), self._counts, "map")
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        if self._fixed_width:
-            return align.bucketed(df, self.bucket_width, self.partitions)
-        return align.bucketed_by_map(df, F.broadcast(self.bucket_map) if self._small_map else self.bucket_map,
-                                     self.partitions)
+            return self._base.site_version
+        return self._version if self._sites is not None else self.tables.site_files_version()
 
     @cached_property
-    def _small_map(self) -> bool:
-        # One row per 1 kb window with sites; broadcast only while it is provably small.
+    def bucket_cuts(self) -> DataFrame:
+        """Where on each chromosome the buckets begin (see ``align``)."""
         if self._base is not None:
-            return self._base._small_map
-        self.bucket_map
-        return self._counts["map"] <= 2_000_000
+            return self._base.bucket_cuts
+        return _kept(align.bucket_cuts(align.site_buckets_by_count(self.usable, self.sites_per_bucket)),
+                     self.site_version)
 
     @cached_property
-    def sites_b(self) -> DataFrame:
+    def groups(self) -> int:
+        """How many sample groups each bucket is split into."""
+        return -(-len(self.samples) // self.samples_per_group) if self.samples_per_group else 1
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        if self._fixed_width:
+            return df.withColumn(align.BUCKET, bucket_of("start", self.bucket_width))
+        return align.with_bucket(df, self.bucket_cuts)
+
+    @cached_property
+    def whole_sites_b(self) -> DataFrame:
         """Usable sites bucketed and hash-partitioned by (chromosome, bucket), kept for the run.
 
         Persisted rather than checkpointed: a cached plan keeps its hash
@@ -150,8 +160,16 @@ class Run:
         observations, and every branch of the plan reads the same copy.
         """
         if self._base is not None:
-            return self._base.sites_b
-        return _kept(self._bucketed(self.usable))
+            return self._base.whole_sites_b
+        return _kept(align.partitioned(self._with_bucket(self.usable), self.partitions), self.site_version)
+
+    @cached_property
+    def sites_b(self) -> DataFrame:
+        """The bucketed sites, with one copy per sample group when there are several."""
+        if self.groups == 1:
+            return self.whole_sites_b
+        return _kept(align.partitioned(align.split_sites(self._with_bucket(self.usable), self.groups),
+                                       self.partitions), self.site_version)
 
     @cached_property
     def merged_checkpoint(self) -> DataFrame:
@@ -174,7 +192,10 @@ class Run:
             source = self._observed
         else:
             source = coverage.observed_sites(self.merged_checkpoint, self.cap_permille)
-        return _kept(self._bucketed(source))
+        source = self._with_bucket(source)
+        if self.groups > 1:
+            source = align.split_observations(source, self.groups)
+        return _kept(align.partitioned(source, self.partitions), self._version)
 
     def gaps(self, *, neighbours_before_mask: bool = False, min_coverage: int | None = None,
              keep=()) -> DataFrame:
@@ -182,7 +203,7 @@ class Run:
         return align.find_gaps(self.usable, self.observed, self.samples, min_coverage=mc,
                                neighbours_before_mask=neighbours_before_mask, bucket_width=self.bucket_width,
                                keep=keep, sites_b=self.sites_b, obs_b=self.observed_b,
-                               partitions=self.partitions)
+                               partitions=self.partitions, groups=self.groups)
 
     @cached_property
     def gaps_fast(self) -> DataFrame:
@@ -209,4 +230,4 @@ class Run:
     @cached_property
     def aligned(self) -> DataFrame:
         return align.aligned_sites(self.usable, self.observed, self.samples, self.bucket_width,
-                                   sites_b=self.sites_b, obs_b=self.observed_b)
+                                   sites_b=self.sites_b, obs_b=self.observed_b, groups=self.groups)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cpgfill.functions import is_bed_file, normalise_chr, sample_of_file
 from cpgfill.operators import calls as C
-from cpgfill.operators import interpolate, textparse
+from cpgfill.operators import align, interpolate, textparse
 from cpgfill.plans.context import Run
 from cpgfill.plans.observations import unmerged_observations
 from cpgfill.sources import sinks
@@ -53,7 +53,7 @@ def unmerged_fast_impute_run(spark: SparkSession, folder: str, *, max_distance:
     """Fast mode with strand merging off: each call meets the site list at its own start."""
     run = Run(spark, folder)
     latest = C.latest_calls(run.tables.meth_calls())
-    run = Run(spark, folder, observed=unmerged_observations(latest), samples=run.samples)
+    run = Run(spark, folder, observed=align.one_per_site(unmerged_observations(latest)), samples=run.samples)
     return published(run, interpolate.fast_impute(run.gaps_fast, max_distance), out)
 
 

@@ -257,4 +257,4 @@ def sample_qc_summary(spark: SparkSession, folder: str) -> DataFrame:
 def sample_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """For every pair of samples, agreement of measured methylation on sites both measured."""
     from cpgfill.operators import similarity
-    return similarity.sample_similarity(Run(spark, folder).anchors)
+    return similarity.sample_similarity(Run(spark, folder, samples_per_group=None).anchors)

@@ -47,6 +47,14 @@ class Tables:
         found = self.excluded_sites()
         return found if found is not None else self.spark.createDataFrame([], schemas.EXCLUDED)
 
+    def site_files_version(self) -> str:
+        """A digest of path, size and time of the files holding the site and exclusion lists."""
+        lists = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                 for t in (self.cpg_sites(), self.excluded_sites()) if t is not None]
+        files = lists[0].union(lists[-1]).distinct()
+        digest = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("x")).first()
+        return f"{digest.n}-{digest.x}"
+
     def input_files(self) -> DataFrame:
         return self._read("input_files", schemas.INPUT_FILES)
 
