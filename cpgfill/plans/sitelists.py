@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cpgfill.operators import listbuild
 from cpgfill.operators import sites as S
+from cpgfill.session import shared_dir
 from cpgfill.sources import Tables
 
 
@@ -41,3 +46,27 @@ def exclusion_list_check(spark: SparkSession, folder: str) -> DataFrame:
     """Exclusion entries that match no listed site, or are listed more than once."""
     t = Tables(spark, folder)
     return S.exclusion_list_check(t.excluded_or_empty(), t.cpg_sites())
+
+
+def site_list_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The list of all CpG sites of a genome assembly, written as a table for the other jobs.
+
+    ``out`` is a new Parquet folder; without it the list goes to a new one in the shared folder.
+    """
+    out = out or shared_dir(spark, f"site-list-{uuid.uuid4().hex}", "cpg_sites.parquet")
+    sites = listbuild.sites_of_assembly(Tables(spark, folder).assembly_lines())
+    sites.select(F.monotonically_increasing_id().alias("site_id"), "chr", "start", "end").write.parquet(out)
+    return spark.read.parquet(out).select("chr", "start", "end")
+
+
+def exclusion_list_build(spark: SparkSession, folder: str, kinds=listbuild.EXCLUDING_KINDS,
+                         out: str | None = None) -> DataFrame:
+    """The sites touched by regions of the given kinds, written as an exclusion list.
+
+    The table has the first reason as ``reason``, which the other jobs read, beside all ``reasons``.
+    """
+    out = out or shared_dir(spark, f"exclusion-list-{uuid.uuid4().hex}", "excluded_sites.parquet")
+    t = Tables(spark, folder)
+    excluded = listbuild.sites_in_regions(t.cpg_sites(), t.genome_regions(), kinds)
+    excluded.withColumn("reason", F.col("reasons")[0]).write.parquet(out)
+    return spark.read.parquet(out).select("chr", "start", "reasons")

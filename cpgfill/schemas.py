@@ -103,3 +103,23 @@ RESULT = T.StructType(
         T.StructField("total_coverage", T.LongType()),
     ]
 )
+
+# Annotated regions of the genome; regions may overlap, nest and repeat.
+REGIONS = T.StructType(
+    [
+        T.StructField("region_id", T.LongType(), False),
+        T.StructField("chr", T.StringType(), False),
+        T.StructField("start", T.LongType(), False),
+        T.StructField("end", T.LongType(), False),
+        T.StructField("kind", T.StringType()),
+        T.StructField("name", T.StringType()),
+    ]
+)
+
+# Sequence text of a genome assembly, one row per line.
+ASSEMBLY_LINES = T.StructType(
+    [
+        T.StructField("line_no", T.LongType(), False),
+        T.StructField("line", T.StringType(), False),
+    ]
+)

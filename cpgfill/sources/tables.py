@@ -55,6 +55,12 @@ class Tables:
         digest = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("x")).first()
         return f"{digest.n}-{digest.x}"
 
+    def genome_regions(self) -> DataFrame:
+        return self._read("genome_regions", schemas.REGIONS)
+
+    def assembly_lines(self) -> DataFrame:
+        return self._read("assembly_lines", schemas.ASSEMBLY_LINES)
+
     def input_files(self) -> DataFrame:
         return self._read("input_files", schemas.INPUT_FILES)
 

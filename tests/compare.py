@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["meth_calls", "bed_lines", "cpg_sites", "excluded_sites", "input_files"]
+TABLES = ["meth_calls", "bed_lines", "cpg_sites", "excluded_sites", "input_files",
+          "genome_regions", "assembly_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
