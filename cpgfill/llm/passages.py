@@ -1,37 +1,66 @@
 """Removal of word passages that stand more than once in a corpus.
 
-Every window of WINDOW words is reduced to a 64-bit hash. Documents are dealt into chunks, and each
-chunk sends every hash it holds once to the bucket for that range of hashes. A bucket answers each
-chunk with one bit per hash: whether another chunk holds it, too. So a passage in very many
-documents costs no more than any other, and only hashes and bits move beside the texts themselves.
+Suffix automata hold the reference text, and matching statistics along each document tell which
+passages stand elsewhere, too. The corpus is its own reference, so sending every document past an
+automaton of every shard would grow with the square of the corpus. Two steps avoid that:
+
+1. A sieve finds the windows of WINDOW words whose 64-bit hash occurs twice. Documents are dealt
+   into chunks, and each chunk sends every hash it holds once to the bucket for that range of
+   hashes. A bucket answers with one bit per hash. Equal windows have equal hashes, so none is lost.
+2. The windows left are cut into short passages and sent to shards chosen by their own words: by the
+   smallest hash among a window's runs of GRAM words. Equal windows meet in one shard, whatever
+   stands around them. Each shard builds the automaton of its passages and reads the matching
+   statistics of each passage off it, word by word.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpgfill.llm import words
+from cpgfill.llm.automaton import SuffixAutomaton
 
 WINDOW = 35
+#: Words of the runs whose smallest hash chooses the shard of a window.
+GRAM = 8
 #: Bytes of text in a chunk of documents, and bytes of text whose hashes meet in a bucket.
 CHUNK_BYTES, BUCKET_BYTES = 3 << 20, 12 << 20
+#: Bytes of text for each shard. Only its repeated passages enter the automaton, each text once.
+SHARD_BYTES = 2 << 20
+
+
+def _in_order(group: pa.Table) -> pa.Table:
+    """The documents of a chunk in an order that does not depend on how they arrived."""
+    return group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _windows(texts: pa.ChunkedArray, length: int) -> tuple[words.Words, np.ndarray, np.ndarray]:
-    """Words of some texts, the first word of each window that lies in one text, and the windows' hashes."""
+def _windows(texts: pa.ChunkedArray, length: int) -> tuple[words.Words, np.ndarray]:
+    """Words of some texts, and the first word of each window that lies in one text."""
     split = words.split(texts.cast(pa.large_string()).combine_chunks())
-    hashes, owner = words.run_hashes(split.hashes(), length), split.text_of_word()
-    starts = np.flatnonzero(owner[: len(hashes)] == owner[length - 1 :]) if len(hashes) else np.zeros(0, np.int64)
-    return split, starts, hashes[starts]
+    owner = split.text_of_word()
+    return split, np.flatnonzero(owner[: max(0, len(owner) - length + 1)] == owner[length - 1 :])
 
 
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
+def _smallest_within(values: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of each `span` consecutive values."""
+    reach = 1
+    while reach < span:
+        step = min(reach, span - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     """Each document without the words of any window of `length` words that also starts elsewhere.
 
@@ -41,11 +70,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
     Repeated rows are separate documents; other columns of `docs` are ignored.
     """
     total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, buckets = total // CHUNK_BYTES + 1, total // BUCKET_BYTES + 1
+    chunks, buckets, shards = total // CHUNK_BYTES + 1, total // BUCKET_BYTES + 1, total // SHARD_BYTES + 1
+    gram = min(GRAM, length)
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), F.col("doc_id").cast("long"), "text")
 
     def held(key: tuple, group: pa.Table) -> pa.Table:
-        hashes = np.unique(_windows(group.column("text"), length)[2])
+        split, starts = _windows(group.column("text"), length)
+        hashes = np.unique(words.run_hashes(split.hashes(), length)[starts])
         bucket = _bucket_of(hashes, buckets)
         used, first = np.unique(bucket, return_index=True)
         parts = [part.tobytes() for part in np.split(hashes, first[1:])] if len(used) else []
@@ -59,15 +90,62 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
         bits = [np.packbits((ends[np.searchsorted(repeated, part)] == part) & (part <= repeated[-1:].max(initial=0))).tobytes() for part in parts]
         return pa.table({"chunk": group.column("chunk"), "bucket": group.column("bucket"), "bits": pa.array(bits, pa.binary())})
 
-    def cut(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
-        split, starts, hashes = _windows(group.column("text"), length)
-        distinct, inverse, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    def sifted(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
+        """Passages of windows that passed the sieve, with the windows (by number) where each one begins."""
+        split, starts = _windows(_in_order(group).column("text"), length)
+        word_hashes = split.hashes()
+        distinct, inverse, count = np.unique(words.run_hashes(word_hashes, length)[starts], return_inverse=True, return_counts=True)
         repeated, bucket = count > 1, _bucket_of(distinct, buckets)
         for number, bits in zip(answers.column("bucket").to_pylist(), answers.column("bits").to_pylist(), strict=True):
             first, end = np.searchsorted(bucket, [number, number + 1])
             repeated[first:end] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=end - first).astype(bool)
+        left = np.flatnonzero(repeated[inverse])
+        places = defaultdict(list)
+        if len(left):
+            route = _smallest_within(words.run_hashes(word_hashes, gram), length - gram + 1)[starts[left]]
+            begins = np.append(True, (np.diff(starts[left]) != 1) | (route[1:] != route[:-1]) | (np.diff(left) != 1))
+            begin = np.flatnonzero(begins)
+            end = np.append(begin[1:], len(left)) - 1
+            from_byte, to_byte = split.starts[starts[left[begin]]], split.ends[starts[left[end]] + length - 1]
+            for shard, place, a, b in zip(_bucket_of(words.mix(route[begin]), shards).tolist(), left[begin].tolist(), from_byte.tolist(), to_byte.tolist(), strict=True):
+                places[shard, b" ".join(split.data[a:b].tobytes().split())].append(place)
+        return pa.table({"shard": pa.array([shard for shard, _ in places], pa.int64()), "chunk": pa.array([key[0].as_py()] * len(places), pa.int64()),
+                         "passage": pa.array([passage for _, passage in places], pa.binary()),
+                         "places": pa.array([np.array(p, np.int64).tobytes() for p in places.values()], pa.binary())})
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each place of a passage, one bit per window: whether it stands elsewhere, too."""
+        number, times, held_by = {}, [], []
+        for batch in batches:
+            for chunk, passage, places in zip(*(batch.column(c).to_pylist() for c in ("chunk", "passage", "places")), strict=True):
+                own = number.setdefault(passage, len(number))
+                if own == len(times):
+                    times.append(0)
+                times[own] += len(places) // 8
+                held_by.append((own, chunk, places))
+        automaton = SuffixAutomaton()
+        for passage, count in zip(number, times, strict=True):
+            automaton.add(passage.split(b" "), count)
+        automaton.count_places()
+        verdicts = []
+        for passage in number:
+            matched = np.array(automaton.repeated_lengths(passage.split(b" "))[length - 1 :])
+            verdicts.append((len(matched), np.packbits(matched >= length).tobytes()))
+        for first in range(0, len(held_by), 10_000):
+            rows = held_by[first : first + 10_000]
+            yield pa.record_batch({"chunk": pa.array([chunk for _, chunk, _ in rows], pa.int64()), "places": pa.array([places for _, _, places in rows], pa.binary()),
+                                   "windows": pa.array([verdicts[own][0] for own, _, _ in rows], pa.int64()), "bits": pa.array([verdicts[own][1] for own, _, _ in rows], pa.binary())})
+
+    def cut(key: tuple, group: pa.Table, verdicts: pa.Table) -> pa.Table:
+        group = _in_order(group)
+        split, starts = _windows(group.column("text"), length)
+        repeated = np.zeros(len(starts), bool)
+        for places, windows, bits in zip(*(verdicts.column(c).to_pylist() for c in ("places", "windows", "bits")), strict=True):
+            verdict = np.unpackbits(np.frombuffer(bits, np.uint8), count=windows).astype(bool)
+            for place in np.frombuffer(places, np.int64).tolist():
+                repeated[place : place + windows] = verdict
         edges = np.zeros(len(split.starts) + 1, np.int64)
-        starts = starts[repeated[inverse]]
+        starts = starts[repeated]
         edges[starts] += 1
         np.subtract.at(edges, starts + length, 1)
         stays = np.cumsum(edges[:-1]) == 0
@@ -81,7 +159,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
 
     hashes = dealt.groupBy("chunk").applyInArrow(held, "bucket long, chunk long, hashes binary")
     answers = hashes.groupBy("bucket").applyInArrow(met, "chunk long, bucket long, bits binary")
-    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    passages = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(sifted, "shard long, chunk long, passage binary, places binary")
+    verdicts = passages.groupBy("shard").applyInArrow(judged, "chunk long, places binary, windows long, bits binary")
+    return dealt.groupBy("chunk").cogroup(verdicts.groupBy("chunk")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
