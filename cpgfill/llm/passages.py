@@ -4,9 +4,10 @@ Suffix automata hold the reference text, and matching statistics along each docu
 passages stand elsewhere, too. The corpus is its own reference, so sending every document past an
 automaton of every shard would grow with the square of the corpus. Two steps avoid that:
 
-1. A sieve finds the windows of WINDOW words whose 64-bit hash occurs twice. Documents are dealt
-   into chunks, and each chunk sends every hash it holds once to the bucket for that range of
-   hashes. A bucket answers with one bit per hash. Equal windows have equal hashes, so none is lost.
+1. A sieve finds the windows of WINDOW words whose hash occurs twice. Documents are dealt into
+   chunks, and each chunk sends every hash it holds once to the bucket for that range of hashes, as
+   32 bits. A bucket answers with one bit per hash. Equal windows have equal hashes, so none is
+   lost; the few different ones that share a hash are told apart in the second step.
 2. The windows left are cut into short passages and sent to shards chosen by their own words: by the
    smallest hash among a window's runs of GRAM words. Equal windows meet in one shard, whatever
    stands around them. Each shard builds the automaton of its passages and reads the matching
@@ -51,6 +52,11 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
+def _sieve_hashes(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash in the upper half, and the 32 bits that are sent there in the lower."""
+    return _bucket_of(hashes, buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+
+
 def _smallest_within(values: np.ndarray, span: int) -> np.ndarray:
     """The smallest of each `span` consecutive values."""
     reach = 1
@@ -76,26 +82,25 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
 
     def held(key: tuple, group: pa.Table) -> pa.Table:
         split, starts = _windows(group.column("text"), length)
-        hashes = np.unique(words.run_hashes(split.hashes(), length)[starts])
-        bucket = _bucket_of(hashes, buckets)
-        used, first = np.unique(bucket, return_index=True)
-        parts = [part.tobytes() for part in np.split(hashes, first[1:])] if len(used) else []
+        hashes = np.unique(_sieve_hashes(words.run_hashes(split.hashes(), length)[starts], buckets))
+        used, first = np.unique(hashes >> np.uint64(32), return_index=True)
+        parts = [part.tobytes() for part in np.split(hashes.astype("<u4"), first[1:])] if len(used) else []
         return pa.table({"bucket": pa.array(used, pa.int64()), "chunk": pa.array([key[0].as_py()] * len(used), pa.int64()), "hashes": pa.array(parts, pa.binary())})
 
     def met(key: tuple, group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("hashes")]
+        parts = [np.frombuffer(x.as_buffer(), "<u4") for x in group.column("hashes")]
         every = np.sort(np.concatenate(parts))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        ends = np.append(repeated, np.uint64(0))  # past the last hash, where nothing is found
-        bits = [np.packbits((ends[np.searchsorted(repeated, part)] == part) & (part <= repeated[-1:].max(initial=0))).tobytes() for part in parts]
+        ends = np.append(repeated, np.uint32(0))  # past the last hash, where nothing is found
+        bits = [np.packbits(ends[np.searchsorted(repeated, part)] == part).tobytes() for part in parts]
         return pa.table({"chunk": group.column("chunk"), "bucket": group.column("bucket"), "bits": pa.array(bits, pa.binary())})
 
     def sifted(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
         """Passages of windows that passed the sieve, with the windows (by number) where each one begins."""
         split, starts = _windows(_in_order(group).column("text"), length)
         word_hashes = split.hashes()
-        distinct, inverse, count = np.unique(words.run_hashes(word_hashes, length)[starts], return_inverse=True, return_counts=True)
-        repeated, bucket = count > 1, _bucket_of(distinct, buckets)
+        distinct, inverse, count = np.unique(_sieve_hashes(words.run_hashes(word_hashes, length)[starts], buckets), return_inverse=True, return_counts=True)
+        repeated, bucket = count > 1, distinct >> np.uint64(32)
         for number, bits in zip(answers.column("bucket").to_pylist(), answers.column("bits").to_pylist(), strict=True):
             first, end = np.searchsorted(bucket, [number, number + 1])
             repeated[first:end] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=end - first).astype(bool)
