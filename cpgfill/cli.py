@@ -4,7 +4,7 @@
         [--name pattern,pattern] [--minCov 10] [--maxDistance 1000] [--no-collapse]
         [--machineLearning --runTime 3600 --maxModels 20]
 
-Writes one tab-separated output per sample under ``--output``, and the lines that could not be
+Writes one tab-separated file per sample under ``--output``, and the lines that could not be
 parsed to the Parquet folder ``_quarantine`` there; their number is reported.
 """
 

@@ -42,6 +42,11 @@ def sample_of_file(c) -> Column:
     return F.when(is_bed_file(name), stem).otherwise(name)
 
 
+def files_of_samples(samples: list[str]) -> list[str]:
+    """The names of the call files of some samples; the inverse of :func:`sample_of_file`."""
+    return [sample + BED_SUFFIX for sample in samples]
+
+
 def bucket_of(pos, width: int) -> Column:
     """Index of the ``width``-base window bucket a position falls in."""
     return F.floor(_col(pos) / F.lit(int(width))).cast("long")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpgfill.functions import is_bed_file, sample_of_file
+from cpgfill.functions.columns import files_of_samples
 from cpgfill.operators import calls as C
 from cpgfill.operators import interpolate
 from cpgfill.plans.context import Run
@@ -22,7 +23,7 @@ from cpgfill.sources import sinks
 BATCH_SIZE = 10
 
 # Version of the layout of job state (ledgers, result tables); part of every job folder's name.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
@@ -47,14 +48,22 @@ def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
     return shared_dir(spark, "cpgfill", job, input_fingerprint(spark, folder))
 
 
+def calls_of_samples(calls: DataFrame, samples: list[str], until=None) -> DataFrame:
+    """Current calls of some samples; only the rows of their files are read from the table.
+
+    The condition on the file name stands before the search for the latest delivery, so the
+    Parquet scan gets it and skips the row groups of other files.
+    """
+    return C.calls_for_imputation(calls.where(F.col("file_name").isin(files_of_samples(samples))), until)
+
+
 def write_fast_result(base: Run, table: str, samples: list[str], until=None, max_distance: int = 1000) -> None:
     """Writes fast-mode rows of ``samples`` (the folder as of ``until``) into ``table``.
 
     The run for these samples shares the base run's site list and drops its own
     caches once the rows are written.
     """
-    calls = C.calls_for_imputation(base.tables.meth_calls(), until).where(F.col("source_sample").isin(samples))
-    run = base.for_samples(calls, samples)
+    run = base.for_samples(calls_of_samples(base.tables.meth_calls(), samples, until), samples)
     try:
         sinks.write_result_table(interpolate.fast_impute(run.gaps_fast, max_distance), table, samples)
     finally:
@@ -63,7 +72,7 @@ def write_fast_result(base: Run, table: str, samples: list[str], until=None, max
 
 def export_files(spark: SparkSession, folder: str, out: str, max_distance: int = 1000,
                  check: bool = False) -> DataFrame:
-    """Writes one tab-separated output per sample and reports what each holds.
+    """Writes one tab-separated file per sample and reports what each holds.
 
     With ``check``, the site list is validated first and the result is checked
     against the laws of fast mode; either failing stops the export before anything
@@ -91,7 +100,7 @@ def export_files(spark: SparkSession, folder: str, out: str, max_distance: int =
 
 
 def export_sample_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Fast mode written as one tab-separated output per sample, under the shared folder."""
+    """Fast mode written as one tab-separated file per sample, under the shared folder."""
     return export_files(spark, folder, os.path.join(_job_dir(spark, "export", folder), "files"))
 
 

@@ -60,7 +60,7 @@ def test_command_line_run(spark, folder, scratch):
     args = cli.parse_args(["-i", folder, "-r", sites_path, "-o", out, "-c", "1"])
     cli.run(spark, args)
     written = sorted(os.listdir(out))
-    assert "file=imputed_b c.bed" in written and "file=imputed_empty.bed" in written
+    assert "imputed_b c.bed" in written and "imputed_empty.bed" in written
     lines = sinks.read_sample_files(spark, out).collect()
     assert sum(1 for r in lines if r.value == sinks.HEADER) == 4
 
