@@ -218,21 +218,20 @@ def site_consensus(spark: SparkSession, folder: str) -> DataFrame:
 def methylation_matrix(spark: SparkSession, folder: str, max_distance: int = 1000) -> DataFrame:
     """Site-by-sample matrix of final methylation, one row per usable site.
 
-    The gap search has every (sample, site) row, partitioned by (chromosome, bucket);
-    a group of at most one value per sample per site is built by partial
-    aggregation before the shuffle, then laid out in sample order.
+    The gap search leaves the rows partitioned by (chromosome, bucket). With the bucket among
+    the grouping columns the matrix is built in those partitions, without a shuffle. When the
+    samples are split into groups, a site lies in one bucket per group, so its values have to be
+    brought together. Values stand in the order of the sample names.
     """
     run = Run(spark, folder)
-    samples = run.samples
-    order = F.array(*[F.lit(s) for s in samples])
-    gaps = run.gaps(keep=("site_id",))
+    site = ["site_id", "chr", "start"]
+    whole = [align.BUCKET] if run.groups == 1 else []
     value = F.when(interpolate.within_reach(max_distance),
                    F.when(F.col("avg").isNotNull(), F.col("avg")).otherwise(interpolate.interpolated()))
-    cells = gaps.select("site_id", "chr", "start",
-                        F.struct((F.array_position(order, F.col("source_sample"))).alias("i"),
-                                 value.alias("v")).alias("_c"))
-    per_site = cells.groupBy("site_id", "chr", "start").agg(F.array_sort(F.collect_list("_c")).alias("_cs"))
-    return per_site.select("site_id", "chr", "start", F.transform("_cs", lambda c: c["v"]).alias("values"))
+    cells = run.gaps(keep=("site_id", *whole)).select(
+        *site, *whole, F.struct("source_sample", value.alias("v")).alias("_c"))
+    per_site = cells.groupBy(*site, *whole).agg(F.array_sort(F.collect_list("_c")).alias("_cs"))
+    return per_site.select(*site, F.transform("_cs", lambda c: c["v"]).alias("values"))
 
 
 def sample_qc_summary(spark: SparkSession, folder: str) -> DataFrame:

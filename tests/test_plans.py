@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from cpgfill.plans import fast
+from cpgfill.plans import fast, gapreports
 
 
 def _plan(df) -> str:
@@ -47,3 +47,12 @@ def test_sample_grid_is_never_shuffled(spark, sf0001):
         chain = _ancestors(lines, i)
         first = next(line for line in chain if any(k in line for k in ("Exchange", "Sort", "Window")))
         assert "Exchange" not in first, first
+
+
+def test_matrix_is_built_where_the_grid_is(spark, sf0001):
+    lines = _plan(gapreports.methylation_matrix(spark, sf0001)).splitlines()
+    grid = [i for i, line in enumerate(lines)
+            if "Generate explode" in line and "start#" in line.rsplit("]), [", 1)[-1]]
+    assert grid
+    for i in grid:
+        assert not [line for line in _ancestors(lines, i) if "Exchange" in line]
