@@ -1,9 +1,9 @@
 """Removal of repeated runs of lines, such as notices, menus and quoted passages.
 
-Texts are cut into chunks of lines where a rolling hash over the last lines' hashes says so. The
-cuts depend on the lines alone, so that a passage is cut alike wherever it stands and inserted lines
-move only the cuts beside them. Chunks of several lines that the corpus holds more than once stay
-where they come first and are removed elsewhere, after their bytes have been compared.
+The lines that hold text are looked at two by two, each with the one after it. A pair depends on no line
+around it, so that every run of two or more lines that two places share consists of common pairs,
+whatever stands beside it. The lines of a pair that the corpus holds more than once stay where the pair
+comes first and are removed elsewhere, after their bytes have been compared.
 """
 
 from __future__ import annotations
@@ -14,49 +14,46 @@ from pyspark.sql import functions as F
 from cpgfill.llm.expressions import let
 from cpgfill.session import checkpointed
 
-#: One line in so many ends a chunk.
-LINES_PER_CHUNK = 3
 
+def line_pairs(text: Column) -> Column:
+    """Each line with text and the next one, in order: places (from 0) and hashes of both. Blank lines between them do not count."""
+    lines = F.transform(F.split(text, "\n", -1), lambda line, at: F.struct(at.alias("at"), F.when(line.rlike("\\S"), F.xxhash64(line)).alias("hash")))
 
-def chunks(text: Column) -> Column:
-    """The chunks of a text in order, as an array of texts; joined by newlines they are the text."""
+    def pairs(held: Column) -> Column:
+        return F.transform(F.slice(held, F.lit(1), F.greatest(F.size(held) - 1, F.lit(0))), lambda one, k: let(F.get(held, k + 1), lambda two: F.struct(
+            one["at"].alias("start"), two["at"].alias("end"), one["hash"].alias("upper"), two["hash"].alias("lower"))))
 
-    def ends(hashes: Column) -> Column:
-        last = F.size(hashes)
-        rolling = lambda i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
-        return F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (i > 1) & (F.pmod(rolling(i), F.lit(LINES_PER_CHUNK)) == 0))
-
-    def cut(lines: Column) -> Column:
-        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), lambda stops: F.transform(
-            stops, lambda stop, k: let(F.when(k == 0, 0).otherwise(F.get(stops, k - 1)), lambda start: F.array_join(
-                F.slice(lines, start + 1, stop - start), "\n"))))
-
-    return let(F.split(text, "\n", -1), cut)
+    return let(F.filter(lines, lambda line: line["hash"].isNotNull()), pairs)
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """`docs` without the runs of lines that stand elsewhere, too.
+    """`docs` without the runs of two or more lines that stand elsewhere, too.
 
-    Of equal chunks with two or more lines, the one in the document with the smallest doc_id stays,
-    or the first one there. Should different chunks ever share a hash, all of them stay. A text of which nothing stays becomes empty; a null text stays null. Rows that
-    repeat both doc_id and text count as one document and are treated alike. All columns are kept.
+    Of equal runs, the one in the document with the smallest doc_id stays, or the first one there. Every line that is
+    removed still stands in an earlier place. A single line is no run, and blank lines go only with the lines around
+    them. Should different lines ever share a hash, the pairs that hold them stay. A text of which nothing stays becomes
+    empty; a null text stays null. Rows that repeat both doc_id and text count as one document and are treated alike.
+    All columns are kept.
     """
     taken = {c.lower() for c in docs.columns}
-    key, gone, joined = (next(n for i in range(len(taken) + 1) if (n := f"{name}_{i}") not in taken) for name in ("row_key", "chunks_gone", "row_of"))
+    key, gone, joined = (next(n for i in range(len(taken) + 1) if (n := f"{name}_{i}") not in taken) for name in ("row_key", "lines_gone", "row_of"))
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    places = keyed.select("doc_id", F.col(key).alias("row"), F.posexplode(chunks(F.col("text"))).alias("at", "chunk"))
-    several = places.where(F.contains("chunk", F.lit("\n")) & F.col("chunk").rlike("\\S"))
-    places = checkpointed(several.select(F.xxhash64("chunk").alias("hash"), F.struct("doc_id", "row", "at").alias("place")))
-    repeated = places.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
-    marked = checkpointed(places.join(repeated, "hash").select("hash", "place.row", "place.at", (F.col("place") == F.col("first")).alias("stays")))
-
-    marks = marked.groupBy("row").agg(F.collect_set(F.struct("at", "hash")).alias("marks"))
-    texts = keyed.select(F.col(key).alias("row"), "text").join(marks, "row").select(F.inline(let(
-        chunks(F.col("text")), lambda parts: F.transform("marks", lambda m: F.struct(m["hash"].alias("hash"), F.get(parts, m["at"]).alias("chunk"))))))
-    equal = texts.groupBy("hash").agg(F.min("chunk").alias("least"), F.max("chunk").alias("most")).where("least = most")
-    removed = marked.where("not stays").join(equal.select("hash"), "hash").groupBy(F.col("row").alias(joined)).agg(F.collect_set("at").alias(gone))
-
-    rest = F.array_join(F.filter(chunks(F.col("text")), lambda chunk, at: ~F.array_contains(gone, at)), "\n")
+    pairs = keyed.select("doc_id", F.col(key).alias("row"), F.inline(line_pairs(F.col("text"))))
+    places = checkpointed(pairs.select("upper", "lower", "end", F.struct("doc_id", "row", "start").alias("place")))
+    repeated = places.groupBy("upper", "lower").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+    marked = checkpointed(places.join(repeated, ["upper", "lower"]).select("upper", "lower", "place.row", "place.start", "end", (F.col("place") == F.col("first")).alias("stays")))
+
+    marks = marked.groupBy("row").agg(F.array_union(F.collect_set("start"), F.collect_set("end")).alias("marks"))
+    texts = keyed.select(F.col(key).alias("row"), "text").join(marks, "row").select(F.explode(let(
+        F.split("text", "\n", -1), lambda lines: F.transform("marks", lambda at: F.get(lines, at)))).alias("line"))
+    lines = texts.groupBy(F.xxhash64("line").alias("hash")).agg(F.min("line").alias("least"), F.max("line").alias("most"))
+    unlike = checkpointed(lines.where("least <> most").select("hash"))
+    equal = marked.where("not stays").join(unlike, F.col("upper") == F.col("hash"), "left_anti").join(unlike, F.col("lower") == F.col("hash"), "left_anti")
+    removed = equal.groupBy(F.col("row").alias(joined)).agg(F.collect_set(F.struct("start", "end")).alias(gone))
+
+    every = lambda lines: F.sequence(F.lit(0), F.size(lines) - 1)
+    cut = F.flatten(F.transform(gone, lambda pair: F.sequence(pair["start"], pair["end"])))
+    rest = let(F.split("text", "\n", -1), lambda lines: F.array_join(F.transform(F.array_except(every(lines), cut), lambda at: F.get(lines, at)), "\n"))
     return keyed.join(removed, F.col(key) == F.col(joined), "left").withColumn(
         "text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
 
