@@ -1,7 +1,7 @@
 """Secrets in texts: passwords and keys by their form, and other random strings by tests of randomness.
 
-A string is random if its characters are spread evenly over the alphabet of its encoding, rise above and
-fall below the middle as often as chance has it, and do not depend on the character before. Natural
+A string is random if its characters are spread evenly over the alphabet of its encoding and around its
+middle, rise above and fall below the middle as often as chance has it, and do not depend on the character before. Natural
 words, paths and counters fail one of these tests. How small a p-value must be to count as a failure
 is set by the Benjamini-Hochberg procedure over all strings of about one length, since short strings
 say little.
@@ -22,17 +22,24 @@ FORMS = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Strings that are tested for randomness: long enough, with a digit, and not part of a longer one.
-STRING = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])"
-#: Alphabets of encodings, the smallest first: pattern of a string in it, and its characters.
-DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Strings that are tested for randomness: long enough, and not part of a longer one.
+STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_-])"
+#: Alphabets of encodings, the smallest first: pattern of a string in it, and its characters. Letters stand by how common
+#: they are in words, so that words keep to one side of the middle, which random strings do not.
+DIGITS, LOWER = "0123456789", "enairstolducmhgpbfvwkyzqjx"
+UPPER = LOWER.upper()
 ENCODINGS = (
     ("^[0-9a-f]+$", DIGITS + "abcdef"),
     ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    ("^[a-z]+=*$", LOWER),
+    ("^[A-Z]+=*$", UPPER),
     ("^[A-Z2-7]+=*$", UPPER + "234567"),
-    ("^[0-9A-Za-z]+=*$", UPPER + UPPER.lower() + DIGITS),
-    ("^[0-9A-Za-z+/]+=*$", UPPER + UPPER.lower() + DIGITS + "+/"),
-    ("", UPPER + UPPER.lower() + DIGITS + "-_+/"),
+    ("^[0-9a-z]+=*$", LOWER + DIGITS),
+    ("^[0-9A-Z]+=*$", UPPER + DIGITS),
+    ("^[A-Za-z]+=*$", LOWER + UPPER),
+    ("^[0-9A-Za-z]+=*$", LOWER + UPPER + DIGITS),
+    ("^[0-9A-Za-z+/]+=*$", LOWER + UPPER + DIGITS + "+/"),
+    ("", LOWER + UPPER + DIGITS + "-_+/"),
 )
 #: Share of random strings that the tests may take for natural ones.
 FALSE_DISCOVERIES = 0.05
@@ -61,7 +68,7 @@ def _two_sided(z: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """p-value of the three tests on a string of at least 20 characters: small if it is not random."""
+    """p-value of the four tests on a string of at least 20 characters: small if it is not random."""
     alphabet = F.coalesce(*[F.when(value.rlike(pattern), F.lit(chars)) for pattern, chars in ENCODINGS])
 
     def tests(places: Column, k: Column) -> Column:
@@ -71,10 +78,11 @@ def randomness(value: Column) -> Column:
         uniform = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
         pairs = F.slice(F.transform(places, lambda x, i: F.struct(x.alias("a"), F.get(places, i + 1).alias("b"))), F.lit(1), F.size(places) - 1)
         middle, spread = (k - 1) / 2, (k * k - 1) / 12
+        level = total(F.transform(places, lambda x: x - middle)) / F.sqrt(n * spread)
         changes = total(F.transform(pairs, lambda p: ((p["a"] > middle) != (p["b"] > middle)).cast("double")))
         runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         serial = total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))) / spread / F.sqrt(n - 1)
-        return F.least(F.lit(1.0), 3 * F.least(_two_sided(F.greatest(uniform, F.lit(0.0))), _two_sided(runs), _two_sided(serial)))
+        return F.least(F.lit(1.0), 4 * F.least(_two_sided(F.greatest(uniform, F.lit(0.0))), _two_sided(level), _two_sided(runs), _two_sided(serial)))
 
     return let(alphabet, lambda chars: let(F.transform(F.split(F.rtrim(value, F.lit("=")), ""), lambda c: F.instr(chars, c) - 1),
                                            lambda places: tests(places, F.char_length(chars).cast("double"))))
