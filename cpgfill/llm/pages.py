@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -37,17 +38,29 @@ BESIDE = set("""ad ads advert adverts advertisement advertising banner sponsor s
  sidebar menu navbar nav navigation breadcrumb breadcrumbs header masthead footer comment comments reply replies disqus respond share sharing social
  related recommended newsletter subscribe signup popup modal overlay widget toolbar pagination pager complementary contentinfo search skip""".split())
 MAIN_ROLES = {"main", "article"}
+#: Names such as has-sidebar, which tell what an element holds and not what it is.
+HOLDS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+class Place(NamedTuple):
+    """Where a block stands: `aside` in an element that is never main text, `beside` in elements (by number) whose names say so."""
+
+    aside: bool = False
+    beside: tuple[int, ...] = ()
+    main: tuple[int, ...] | None = None  # `beside` of the innermost article or main element, if any
+    article: bool = False  # in an article, not just in a main element
+
+
 class Page:
     """The blocks of text of a page, in order, each with the elements it stands in."""
 
     def __init__(self, html: str | None):
-        self.blocks: list[tuple[str, tuple[str, ...], bool, bool]] = []  # text, path, beside, in an article
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, name in paths, beside, in an article
+        self.blocks: list[tuple[str, tuple[str, ...], Place]] = []  # text, path, place
+        self.open: list[tuple[str, str, Place]] = []  # tag, name in paths, place
+        self.named = 0  # elements so far whose names say that they are beside the main text
         self.text: list[str] = []
         self._read(html or "")
 
@@ -79,9 +92,8 @@ class Page:
         text = " ".join(unescape("".join(self.text)).split())
         self.text = []
         if text:
-            path = tuple(name for tag, name, _, _ in self.open if tag not in INLINE)
-            _, _, beside, article = self.open[-1] if self.open else ("", "", False, False)
-            self.blocks.append((text, path, beside, article))
+            path = tuple(name for tag, name, _ in self.open if tag not in INLINE)
+            self.blocks.append((text, path, self.open[-1][2] if self.open else Place()))
 
     def _open(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
@@ -92,13 +104,18 @@ class Page:
         if tag in VOID or attributes.endswith("/") and tag in ("path", "circle", "rect"):
             return
         given = {name.lower(): (a or b or c).lower() for name, a, b, c in NAMED.findall(attributes)} if "=" in attributes else {}
-        words = set(re.split(r"[^a-z]+", " ".join(given.values()))) if given else set()
-        _, _, beside, article = self.open[-1] if self.open else ("", "", False, False)
+        words = set(re.split(r"[^a-z]+", HOLDS.sub(" ", " ".join(given.values())))) if given else set()
+        place = self.open[-1][2] if self.open else Place()
         main = tag in MAIN_ROLES or given.get("role") in MAIN_ROLES
-        named_beside = tag in ASIDE or bool(words & BESIDE) and not main and tag not in ("html", "body")
+        if tag in ASIDE:
+            place = place._replace(aside=True)
+        elif words & BESIDE and not main and tag not in ("html", "body"):
+            self.named += 1
+            place = place._replace(beside=(*place.beside, self.named))
+        if main:
+            place = place._replace(main=place.beside, article=place.article or "article" in (tag, given.get("role")))
         name = f"{tag}.{given.get('class', '')}#{re.sub('[0-9]+', '0', given.get('id', ''))}" if given else tag
-        # An article within comments or beside another text is not the main one.
-        self.open.append((tag, name, beside or named_beside, article or main))
+        self.open.append((tag, name, place))
 
     def _close_implied(self, tags: set[str], within: set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -119,11 +136,31 @@ class Page:
         elif tag in ("p", "br"):
             self._end_block() if tag == "p" else self.text.append(" ")
 
+    def _around_main(self) -> set[int]:
+        """The elements named as beside the main text that hold the page's main article all the same.
+
+        An article within comments or beside another text is not the main one. So this needs a page without an article elsewhere,
+        and an article longer than all text elsewhere.
+        """
+        elsewhere, articles = 0, {}
+        for text, _, place in self.blocks:
+            if place.aside:
+                continue
+            if not place.beside:
+                if place.article:
+                    return set()
+                elsewhere += len(text)
+            elif place.main == place.beside:
+                articles[place.main] = articles.get(place.main, 0) + len(text)
+        around = min(articles, key=lambda one: (len(one), -articles[one]), default=())
+        return set(around) if articles.get(around, 0) > elsewhere else set()
+
     def main_text(self, unimportant: set[int]) -> str:
         """The blocks of the page's articles or, without any, those in no branch of low importance."""
-        own = [b for b in self.blocks if not b[2]]
-        if any(b[3] for b in own):
-            own = [b for b in own if b[3]]
+        around = self._around_main()
+        own = [b for b in self.blocks if not b[2].aside and around.issuperset(b[2].beside)]
+        if any(b[2].main is not None for b in own):
+            own = [b for b in own if b[2].main is not None]
         elif unimportant:
             own = [b for b in own if not any(_node(b[1][:n]) in unimportant for n in range(1, len(b[1]) + 1))]
         return "\n".join(b[0] for b in own)
@@ -132,7 +169,7 @@ class Page:
         """For each path of elements on the page, hashes of its make-up and of its content."""
         style: dict[tuple, list[str]] = {}
         content: dict[tuple, list[str]] = {}
-        for text, path, _, _ in self.blocks:
+        for text, path, _ in self.blocks:
             for n in range(1, len(path) + 1):
                 below = path[n] if n < len(path) else "text"
                 parts = style.setdefault(path[:n], [])
