@@ -3,8 +3,8 @@
 The pages of a host are merged into one tree of styles: its nodes are the paths of elements, with how
 many pages have them and how much their make-up and content differ from page to page. A node that always
 looks and reads alike, such as a notice or a menu, has a low importance, and its branch is removed from
-every page. Markup that names its purpose is taken at its word: an article is kept, and menus, footers or
-adverts go, also on hosts with too few pages to compare.
+every page, within articles, too. Markup that names its purpose is taken at its word: an article itself is kept,
+and menus, footers or adverts go, also on hosts with too few pages to compare.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ class Place(NamedTuple):
     beside: tuple[int, ...] = ()
     main: tuple[int, ...] | None = None  # `beside` of the innermost article or main element, if any
     article: bool = False  # in an article, not just in a main element
+    root: int = 0  # length of the path to the innermost article or main element
 
 
 class Page:
@@ -113,7 +114,8 @@ class Page:
             self.named += 1
             place = place._replace(beside=(*place.beside, self.named))
         if main:
-            place = place._replace(main=place.beside, article=place.article or "article" in (tag, given.get("role")))
+            place = place._replace(main=place.beside, article=place.article or "article" in (tag, given.get("role")),
+                                   root=sum(one[0] not in INLINE for one in self.open) + (tag not in INLINE))
         name = f"{tag}.{given.get('class', '')}#{re.sub('[0-9]+', '0', given.get('id', ''))}" if given else tag
         self.open.append((tag, name, place))
 
@@ -156,13 +158,17 @@ class Page:
         return set(around) if articles.get(around, 0) > elsewhere else set()
 
     def main_text(self, unimportant: set[int]) -> str:
-        """The blocks of the page's articles or, without any, those in no branch of low importance."""
+        """The blocks of the page's articles or, without any, of the whole page, but for branches of low importance.
+
+        An article stays even if the host's pages are all alike. Then the tree cannot tell its parts apart either, and they stay, too.
+        """
         around = self._around_main()
         own = [b for b in self.blocks if not b[2].aside and around.issuperset(b[2].beside)]
         if any(b[2].main is not None for b in own):
             own = [b for b in own if b[2].main is not None]
-        elif unimportant:
-            own = [b for b in own if not any(_node(b[1][:n]) in unimportant for n in range(1, len(b[1]) + 1))]
+        if unimportant:
+            low = lambda path, n: _node(path[:n]) in unimportant
+            own = [b for b in own if b[2].root and low(b[1], b[2].root) or not any(low(b[1], n) for n in range(b[2].root + 1, len(b[1]) + 1))]
         return "\n".join(b[0] for b in own)
 
     def nodes(self) -> dict[int, tuple[int, int]]:
