@@ -152,9 +152,8 @@ def _names(samples: Sequence[str], groups: int) -> Column:
 
 
 def sample_grid(sites_b: DataFrame, samples: Sequence[str], groups: int = 1) -> DataFrame:
-    """Every usable site once per sample; a narrow explode, so the partitioning stays."""
-    return sites_b.select(F.explode(_names(samples, groups)).alias("source_sample"),
-                          "chr", BUCKET, "start", "end", "site_id")
+    """Every usable site, with all its columns, once per sample; a narrow explode, so the partitioning stays."""
+    return sites_b.select(F.explode(_names(samples, groups)).alias("source_sample"), *sites_b.columns)
 
 
 def site_buckets(sites_b: DataFrame, samples: Sequence[str], groups: int = 1) -> DataFrame:

@@ -60,6 +60,7 @@ class Run:
         # None keeps all samples of a bucket together, for reports that compare them site by site.
         self.samples_per_group = samples_per_group
         self._version = uuid.uuid4().hex
+        self._further_sites: list[DataFrame] = []
         # A run over the same folder whose site-list side (usable sites, bucket cuts,
         # bucketed sites) this run shares instead of building its own.
         self._base = base
@@ -113,6 +114,8 @@ class Run:
             shared = self._base is not None and df is self._base.__dict__.get("whole_sites_b")
             if df is not None and not shared:
                 df.unpersist()
+        while self._further_sites:
+            self._further_sites.pop().unpersist()
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -197,12 +200,19 @@ class Run:
             source = align.split_observations(source, self.groups)
         return _kept(align.partitioned(source, self.partitions), self._version)
 
+    def kept_sites(self, sites: DataFrame) -> DataFrame:
+        """A variant of :attr:`sites_b` with further columns, partitioned and kept like it."""
+        self._further_sites.append(_kept(align.partitioned(sites, self.partitions), self._version))
+        return self._further_sites[-1]
+
     def gaps(self, *, neighbours_before_mask: bool = False, min_coverage: int | None = None,
-             keep=()) -> DataFrame:
+             keep=(), sites_b: DataFrame | None = None) -> DataFrame:
+        """The gap search. ``keep`` names site columns to keep, also further ones of ``sites_b``,
+        which then stands in for :attr:`sites_b` and must be partitioned like it."""
         mc = self.min_coverage if min_coverage is None else min_coverage
         return align.find_gaps(self.usable, self.observed, self.samples, min_coverage=mc,
                                neighbours_before_mask=neighbours_before_mask, bucket_width=self.bucket_width,
-                               keep=keep, sites_b=self.sites_b, obs_b=self.observed_b,
+                               keep=keep, sites_b=self.sites_b if sites_b is None else sites_b, obs_b=self.observed_b,
                                partitions=self.partitions, groups=self.groups)
 
     @cached_property

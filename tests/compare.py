@@ -23,6 +23,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Near(float):
+    """A number that equals all numbers close to it, as sums depend on the order of their terms."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-6)
+
+    __hash__ = None
+
+
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
@@ -33,7 +42,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return Near(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -43,26 +52,24 @@ def _norm(v):
     return v
 
 
+def _order(row: tuple) -> tuple:
+    """Exact values first, so that close numbers rarely decide the order."""
+    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float))
+    return exact, tuple(float(v) for v in row if isinstance(v, float))
+
+
 def rows_of(pdf: pd.DataFrame, cols) -> list[tuple]:
-    out = []
-    for rec in pdf[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(v) for v in rec) for rec in pdf[cols].itertuples(index=False, name=None)), key=_order)
 
 
 def spark_rows(df, cols=None) -> list[tuple]:
-    cols = cols or df.columns
-    data = [tuple(_norm(v) for v in r) for r in df.select(*cols).collect()]
-    return sorted(data, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(v) for v in r) for r in df.select(*(cols or df.columns)).collect()), key=_order)
 
 
 def duck_rows(con, sql: str, cols) -> list[tuple]:
-    pdf = con.execute(sql).df()
-    return rows_of(pdf, cols)
+    return rows_of(con.execute(sql).df(), cols)
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
-    return f"len {len(a)} vs {len(b)}; only spark {only_a}; only sql {only_b}"
+    differing = [pair for pair in zip(a, b) if pair[0] != pair[1]][:limit]
+    return f"len {len(a)} vs {len(b)}; first rows that differ (spark, sql): {differing}"
