@@ -215,15 +215,14 @@ def site_consensus(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("methylation").alias("mean_all"))
 
 
-def methylation_matrix(spark: SparkSession, folder: str, max_distance: int = 1000) -> DataFrame:
-    """Site-by-sample matrix of final methylation, one row per usable site.
+def site_values(run: Run, max_distance: int = 1000) -> DataFrame:
+    """One row per usable site with its final methylation in every sample, in the order of their names.
 
     The gap search leaves the rows partitioned by (chromosome, bucket). With the bucket among
     the grouping columns the matrix is built in those partitions, without a shuffle. When the
     samples are split into groups, a site lies in one bucket per group, so its values have to be
-    brought together. Values stand in the order of the sample names.
+    brought together.
     """
-    run = Run(spark, folder)
     site = ["site_id", "chr", "start"]
     whole = [align.BUCKET] if run.groups == 1 else []
     value = F.when(interpolate.within_reach(max_distance),
@@ -234,6 +233,18 @@ def methylation_matrix(spark: SparkSession, folder: str, max_distance: int = 100
     return per_site.select(*site, F.transform("_cs", lambda c: c["v"]).alias("values"))
 
 
+def methylation_matrix(spark: SparkSession, folder: str, max_distance: int = 1000) -> DataFrame:
+    """Site-by-sample matrix of final methylation, one row per usable site."""
+    return site_values(Run(spark, folder), max_distance)
+
+
+def sample_components(spark: SparkSession, folder: str, components: int = 5) -> DataFrame:
+    """Principal components of the samples over all usable sites, from final fast-mode methylation."""
+    from cpgfill.operators import components as C
+    run = Run(spark, folder)
+    return C.sample_components(site_values(run), sorted(run.samples), components)
+
+
 def sample_qc_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One quality line per sample: calls, merged sites, cap and the split of its listed sites."""
     from cpgfill.operators import calls as C
