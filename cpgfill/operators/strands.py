@@ -1,15 +1,14 @@
 """Strand merging: the plus- and minus-strand calls of a CpG site become one site.
 
 A plus call at ``s`` (ending at ``s + 1``) pairs with the minus call starting at its end.
-Instead of a full outer join of the two strands, both are grouped on that shared
-position in one aggregation: plus calls by their ``end``, minus calls by their
-``start``. The aggregation keeps numeric buffers only, so it runs as a hash
-aggregate with map-side partial aggregation.
+Instead of a full outer join of the two strands, both are brought together on that shared
+position once: plus calls by their ``end``, minus calls by their ``start``. Plus calls of
+different starts may share an end; each of them then pairs with the minus call.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SITE_COLUMNS = ["source_sample", "chr", "start", "strand", "total_coverage", "avg"]
@@ -25,17 +24,21 @@ def pair_strands(sample_calls: DataFrame) -> DataFrame:
     plus = F.col("strand") == "+"
     minus = F.col("strand") == "-"
     calls = sample_calls.where(F.col("strand").isin("+", "-"))
-    key = F.when(plus, F.col("end")).otherwise(F.col("start")).alias("pair_pos")
-    return (calls.groupBy("source_sample", "chr", key).agg(
+    site = ["source_sample", "chr", "pair_pos"]
+    placed = calls.withColumn("pair_pos", F.when(plus, F.col("end")).otherwise(F.col("start"))).repartition(*site)
+    # The minus call of a site comes first, so each plus call finds it before itself.
+    strands = placed.groupBy(*site, F.when(plus, F.col("start")).alias("plus_start")).agg(
         F.count(F.when(plus, 1)).alias("n_plus"),
         F.count(F.when(minus, 1)).alias("n_minus"),
-        F.max(F.when(plus, F.col("start"))).alias("plus_start"),
         F.max(F.when(minus, F.col("start"))).alias("minus_start"),
         F.max(F.when(plus, F.col("coverage"))).alias("plus_coverage"),
         F.max(F.when(minus, F.col("coverage"))).alias("minus_coverage"),
         F.max(F.when(plus, F.col("percent_methylated"))).alias("plus_percent"),
-        F.max(F.when(minus, F.col("percent_methylated"))).alias("minus_percent"),
-    ))
+        F.max(F.when(minus, F.col("percent_methylated"))).alias("minus_percent"))
+    order = Window.partitionBy(*site).orderBy(F.col("plus_start").asc_nulls_first())
+    of_minus = {c: F.first(c).over(order).alias(c) for c in ("n_minus", "minus_start", "minus_coverage", "minus_percent")}
+    paired = F.col("plus_start").isNull() & F.lead("plus_start").over(order).isNotNull()
+    return strands.select(*[of_minus.get(c, F.col(c)) for c in strands.columns], paired.alias("_paired")).where(~F.col("_paired")).drop("_paired")
 
 
 def collapse_strands(sample_calls: DataFrame, single_strand: str = "drop") -> DataFrame:

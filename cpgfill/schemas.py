@@ -72,23 +72,6 @@ SAMPLE_CALLS = T.StructType(
     ]
 )
 
-# Raw BED-methyl text files: eleven tab-separated columns, taken by position.
-BED_TEXT = T.StructType(
-    [
-        T.StructField("chr", T.StringType()),
-        T.StructField("start", T.LongType()),
-        T.StructField("end", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("score", T.StringType()),
-        T.StructField("strand", T.StringType()),
-        T.StructField("thick_start", T.StringType()),
-        T.StructField("thick_end", T.StringType()),
-        T.StructField("item_rgb", T.StringType()),
-        T.StructField("coverage", T.LongType()),
-        T.StructField("percent_methylated", T.DoubleType()),
-    ]
-)
-
 RESULT_COLUMNS = ["chr", "start", "end", "strand", "sample", "methylation", "total_coverage"]
 
 RESULT = T.StructType(

@@ -1,24 +1,20 @@
 """Reading a folder of BED-methyl call files, one file per sample.
 
-Files are read by Spark's CSV reader with a declared schema of the eleven columns,
-tab-separated; the first line of every file is skipped (a ``track`` line or a column
-header, or data that is then lost). Only names ending in the literal suffix ``.bed``
-are read, optionally only those matching one of several patterns. The sample is the
-file name without ``.bed``.
+Files are read as text and parsed like any other raw call lines (see ``operators/textparse.py``), so exactly the
+first line of every file is skipped, also when it is empty: a ``track`` line or a column header, or data that is
+then lost. Only names ending in the literal suffix ``.bed`` are read, optionally only those matching one of several
+patterns. The sample is the file name without ``.bed``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cpgfill import schemas
-from cpgfill.functions import normalise_chr
+from cpgfill.functions import sample_of_file
+from cpgfill.operators import textparse
 from cpgfill.plans.context import NoSampleFiles
 
-CORRUPT = "_corrupt_record"
-
 
 def _file_name(path_col) -> F.Column:
     # File paths arrive URL-encoded; a literal '+' is protected before decoding.
@@ -26,15 +22,20 @@ def _file_name(path_col) -> F.Column:
     return F.url_decode(F.regexp_replace(base, r"\+", "%2B"))
 
 
-def bed_reader(spark: SparkSession, skip_first_line: bool = True):
-    schema = T.StructType(list(schemas.BED_TEXT.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return (spark.read.schema(schema)
-            .options(sep="\t", header=str(skip_first_line).lower(), mode="PERMISSIVE",
-                     columnNameOfCorruptRecord=CORRUPT, pathGlobFilter="*.bed", enforceSchema="true"))
+def bed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the folder's call files: ``file_name``, ``line_no`` and ``line``.
+
+    Numbers increase within a file but have gaps. Spark may read a file in several parts, so a line's number is the byte
+    at which its part begins plus its place among the lines that its task reads. A task never reads more lines
+    than a part has bytes, which keeps the first line's number the smallest.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = spark.read.option("pathGlobFilter", "*.bed").option("lineSep", "\n").text(folder)
+    return lines.select(_file_name(F.col("_metadata.file_path")).alias("file_name"),
+                        (F.col("_metadata.file_block_start") + place).alias("line_no"), F.col("value").alias("line"))
 
 
-def read_bed_folder(spark: SparkSession, folder: str, names: str | None = None,
-                    skip_first_line: bool = True) -> tuple[DataFrame, list[str], DataFrame]:
+def read_bed_folder(spark: SparkSession, folder: str, names: str | None = None) -> tuple[DataFrame, list[str], DataFrame]:
     """Reads the call files of a folder.
 
     Returns (calls, samples, quarantine): per-strand calls with ``source_sample`` and
@@ -42,8 +43,8 @@ def read_bed_folder(spark: SparkSession, folder: str, names: str | None = None,
     only a header), and the lines that did not parse. Raises
     :class:`NoSampleFiles` when no file is chosen.
     """
-    raw = bed_reader(spark, skip_first_line).csv(folder)
-    files = [f for f in raw.inputFiles()]
+    raw = bed_lines(spark, folder)
+    files = raw.inputFiles()
     chosen = spark.createDataFrame([(f,) for f in files], "path string").withColumn(
         "file_name", _file_name(F.col("path")))
     chosen = chosen.where(F.col("file_name").endswith(".bed"))
@@ -57,16 +58,6 @@ def read_bed_folder(spark: SparkSession, folder: str, names: str | None = None,
         raise NoSampleFiles(f"no call file in {folder} matches {names!r}" if names else f"no '.bed' file in {folder}")
     samples = sorted({f[: -len(".bed")] for _, f in picked})
     chosen_names = sorted({f for _, f in picked})
-    rows = (raw.withColumn("_file", _file_name(F.col("_metadata.file_path")))
-            .where(F.col("_file").isin(chosen_names))
-            .withColumn("source_sample", F.regexp_replace(F.col("_file"), r"\.bed$", "")))
-    # A line is good when every typed field parsed; extra columns are ignored.
-    complete = (F.col("chr").isNotNull() & F.col("start").isNotNull() & F.col("end").isNotNull()
-                & F.col("coverage").isNotNull() & F.col("percent_methylated").isNotNull())
-    good = rows.where(complete)
-    calls = good.select("source_sample", normalise_chr("chr").alias("chr"), "start", "end", "strand",
-                        "coverage", "percent_methylated")
-    whole_line = F.coalesce(F.col(CORRUPT), F.concat_ws("\t", *[F.col(f.name).cast("string")
-                                                            for f in schemas.BED_TEXT.fields]))
-    quarantine = rows.where(~complete).select("source_sample", whole_line.alias("line"))
-    return calls, samples, quarantine
+    rows = raw.where(F.col("file_name").isin(chosen_names))
+    quarantine = textparse.quarantine_lines(rows).select(sample_of_file("file_name").alias("source_sample"), "line", "reason")
+    return textparse.parse_lines(rows).drop("line_no"), samples, quarantine

@@ -45,6 +45,22 @@ def test_samples_and_calls(spark, folder):
     assert {r.source_sample for r in quarantine.collect()} == {"a"}
 
 
+@pytest.mark.parametrize("first", ["", "\r", "track", "# a\tb"])
+def test_exactly_the_first_line_is_skipped(spark, scratch, first):
+    """Made-up lines; an empty first line takes no data line with it, however the file is split among tasks."""
+    body = [_data("chr1", start, "+", 9, 50) for start in range(3000)]
+    for name in ("x.bed", "y.bed"):
+        with open(os.path.join(scratch, name), "w", newline="") as out:
+            out.write(first + "\n" + "".join(body))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        calls, _, quarantine = bedfiles.read_bed_folder(spark, scratch)
+        assert sorted(row.start for row in calls.collect()) == sorted([*range(3000)] * 2)
+        assert quarantine.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_name_patterns(spark, folder):
     _, samples, _ = bedfiles.read_bed_folder(spark, folder, "embed,^b ")
     assert samples == ["b c", "embed_1"]
