@@ -46,8 +46,8 @@ def kd_leaves(points: np.ndarray, size: int = LEAF_ROWS) -> list[np.ndarray]:
 class Index:
     """A kd-tree over the projections of some vectors, for searches by largest inner product."""
 
-    def __init__(self, vectors: np.ndarray, length: float):
-        self.vectors = vectors
+    def __init__(self, vectors: np.ndarray, length: float, ids: np.ndarray):
+        self.vectors, self.ids = vectors, ids
         missing = np.sqrt(np.maximum(0, length**2 - (vectors**2).sum(1)))
         self.directions = np.random.default_rng(vectors.shape[1]).normal(size=(vectors.shape[1] + 1, DIRECTIONS))
         points = np.column_stack([vectors, missing]) @ self.directions
@@ -56,18 +56,19 @@ class Index:
         self.reach = chi_square_quantile(DIRECTIONS, CONFIDENCE_DEVIATE)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and inner products of about the k best vectors."""
+        """Row numbers and inner products of about the k best vectors; of equally good ones those with the smallest ids."""
         at = query @ self.directions[:-1]
         gaps = (np.maximum(0, np.maximum(self.low - at, at - self.high)) ** 2).sum(1)
         rows, scores, own = np.zeros(0, np.int64), np.zeros(0), query @ query
         for leaf in np.argsort(gaps):
             if len(rows) >= k and gaps[leaf] > self.reach * max(0.0, own + self.length**2 - 2 * scores.min()):
                 break
-            rows, scores = np.concatenate([rows, self.leaves[leaf]]), np.concatenate([scores, self.vectors[self.leaves[leaf]] @ query])
-            if len(rows) > k:
-                best = np.argpartition(-scores, k - 1)[:k]
-                rows, scores = rows[best], scores[best]
-        return rows, (self.vectors[rows] * query).sum(1)
+            # Summed up row by row, equal products are exactly equal.
+            own_scores = (self.vectors[self.leaves[leaf]] * query).sum(1)
+            rows, scores = np.concatenate([rows, self.leaves[leaf]]), np.concatenate([scores, own_scores])
+            best = np.lexsort((self.ids[rows], -scores))[:k]
+            rows, scores = rows[best], scores[best]
+        return rows, scores
 
 
 def nearest(vectors: DataFrame, queries, k: int = 20) -> DataFrame:
@@ -100,7 +101,8 @@ def nearest(vectors: DataFrame, queries, k: int = 20) -> DataFrame:
         keys, ids, scores = [], [], []
         if candidates.num_rows and wanted.num_rows:
             stacked = lambda table: table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
-            index, own = Index(stacked(candidates), length), candidates.column("ids").to_pylist()
+            own = candidates.column("ids").to_pylist()
+            index = Index(stacked(candidates), length, np.array([ids[0] for ids in own]))
             for key, query in zip(wanted.column("key").to_pylist(), stacked(wanted), strict=True):
                 found = sorted((-score, i) for row, score in zip(*map(np.ndarray.tolist, index.search(query, k + 1)), strict=True) for i in own[row])[: k + 1]
                 keys += [key] * len(found)

@@ -79,7 +79,8 @@ class WordTokenizer:
     """Token ids of texts, by a tokenizer that ignores case and white space and splits punctuation off words.
 
     So a word's ids are those of its lower-case form without the closing marks, and then those of
-    the marks. Each of the two is tokenized once and remembered.
+    the marks. Each of the two is tokenized once and remembered. Special tokens do depend on case, so a text
+    with anything like one is tokenized as a whole.
     """
 
     MARKS = b".,;:!?|&%$#*"
@@ -88,8 +89,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
+        whole = [any(token in text.lower() for token in self.special) for text in texts]
+        plain = iter(self._ids_by_word([text for text, special in zip(texts, whole, strict=True) if not special]))
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4") if special else next(plain) for text, special in zip(texts, whole, strict=True)]
+
+    def _ids_by_word(self, texts: list[str]) -> list[np.ndarray]:
         # Bytes are split at ASCII white space only, and only ASCII letters change case.
         split = [text.encode().lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:

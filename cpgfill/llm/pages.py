@@ -33,18 +33,25 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 #: Elements that an opening tag closes if they are open: a paragraph before any block, items before the next one.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "option": {"select"}}
-#: Words in a class, id or role that name something beside the main text, and those that name the main text.
+#: Words in a class, id or role that name something beside the main text, words that may stand beside them in such a name, and those that name the main text.
 BESIDE = set("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice
  sidebar menu navbar nav navigation breadcrumb breadcrumbs header masthead footer comment comments reply replies disqus respond share sharing social
  related recommended newsletter subscribe signup popup modal overlay widget toolbar pagination pager complementary contentinfo search skip""".split())
 MAIN_ROLES = {"main", "article"}
-#: Names such as has-sidebar, which tell what an element holds and not what it is.
-HOLDS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+NEUTRAL = set("""site page main global top bottom left right upper lower primary secondary mobile desktop box block area section container wrapper wrap inner outer
+ row column col bar list item items link links icon icons button buttons post posts article articles form field text title label google js id""".split())
+HEADING = re.compile(r"h[1-6]\b")
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _names_other_part(name: str) -> bool:
+    """Whether a whole name, such as sidebar-left but not related-work, says that an element is beside the main text."""
+    words = set(re.findall("[a-z]+", name))
+    return bool(words & BESIDE) and words <= BESIDE | NEUTRAL
+
+
 class Place(NamedTuple):
     """Where a block stands: `aside` in an element that is never main text, `beside` in elements (by number) whose names say so."""
 
@@ -102,15 +109,17 @@ class Page:
             self._close_implied({"p"}, set())
         if tag in CLOSES:
             self._close_implied(CLOSES[tag], SCOPES[tag])
+        if tag == "br":
+            self.text.append(" ")
         if tag in VOID or attributes.endswith("/") and tag in ("path", "circle", "rect"):
             return
         given = {name.lower(): (a or b or c).lower() for name, a, b, c in NAMED.findall(attributes)} if "=" in attributes else {}
-        words = set(re.split(r"[^a-z]+", HOLDS.sub(" ", " ".join(given.values())))) if given else set()
+        beside = any(_names_other_part(name) for name in " ".join(given.values()).split())
         place = self.open[-1][2] if self.open else Place()
         main = tag in MAIN_ROLES or given.get("role") in MAIN_ROLES
         if tag in ASIDE:
             place = place._replace(aside=True)
-        elif words & BESIDE and not main and tag not in ("html", "body"):
+        elif beside and not main and tag not in ("html", "body"):
             self.named += 1
             place = place._replace(beside=(*place.beside, self.named))
         if main:
@@ -167,7 +176,8 @@ class Page:
         if any(b[2].main is not None for b in own):
             own = [b for b in own if b[2].main is not None]
         if unimportant:
-            low = lambda path, n: _node(path[:n]) in unimportant
+            # Articles of a host may share their subheadings, such as "Ingredients", and need them all the same.
+            low = lambda path, n: not HEADING.match(path[n - 1]) and _node(path[:n]) in unimportant
             own = [b for b in own if b[2].root and low(b[1], b[2].root) or not any(low(b[1], n) for n in range(b[2].root + 1, len(b[1]) + 1))]
         return "\n".join(b[0] for b in own)
 
