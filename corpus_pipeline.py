@@ -28,26 +28,29 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return shorter.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def by_row(docs: DataFrame) -> DataFrame:
-    """`docs` with a key of doc_id and text, as ids may be missing or stand for several texts."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def by_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a key of doc_id and text, as ids may be missing or stand for several texts, and the key's name, which no column has."""
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id, or one without an id if none has any."""
-    keyed = by_row(docs)
-    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
-    grouped = keyed.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct(), "row_key")
-    first = F.min(F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "row_key"))
-    kept = grouped.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    keyed, key = by_row(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    grouped = keyed.select(key, "doc_id").join(groups.select(F.col("doc_id").alias(key), "component_id").distinct(), key)
+    first = F.min(F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", key))
+    kept = grouped.groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark."""
-    keyed = by_row(docs)
-    found = decontamination.benchmark_matches(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    keyed, key = by_row(docs)
+    found = decontamination.benchmark_matches(keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
