@@ -27,7 +27,7 @@ class Near(float):
     """A number that equals all numbers close to it, as sums depend on the order of their terms."""
 
     def __eq__(self, other):
-        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-6)
+        return isinstance(other, (int, float)) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-6)
 
     __hash__ = None
 
@@ -53,9 +53,9 @@ def _norm(v):
 
 
 def _order(row: tuple) -> tuple:
-    """Exact values first, so that close numbers rarely decide the order."""
-    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float))
-    return exact, tuple(float(v) for v in row if isinstance(v, float))
+    """Texts first, then numbers, which DuckDB may return as floating point where Spark has whole ones."""
+    number = lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)
+    return tuple(str(v) for v in row if v is not None and not number(v)), tuple((v is None, float(v or 0)) for v in row if v is None or number(v))
 
 
 def rows_of(pdf: pd.DataFrame, cols) -> list[tuple]:
