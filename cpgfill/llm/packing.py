@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from functools import lru_cache
 from itertools import islice
@@ -90,9 +91,11 @@ class WordTokenizer:
 
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # What all special tokens begin with, whatever the case; few texts hold it.
+        self.opening = re.match(r"[^a-z]*", os.path.commonprefix(self.special))[0]
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [any(token in text.lower() for token in self.special) for text in texts]
+        whole = [self.opening in text and any(token in text.lower() for token in self.special) for text in texts]
         plain = iter(self._ids_by_word([text for text, special in zip(texts, whole, strict=True) if not special]))
         return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4") if special else next(plain) for text, special in zip(texts, whole, strict=True)]
 
