@@ -9,7 +9,7 @@ weighted similarity of the shingles themselves then decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import InitVar, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +46,15 @@ class Benchmark:
     ids: np.ndarray
     shingles: list[np.ndarray]  # sorted, of each item
     short: dict[tuple[int, int], list[int]]  # items under SHINGLE_WORDS words: (words, hash) to numbers
+    holders: InitVar[dict[int, int]]  # in how many items of the whole benchmark each shingle stands
+    total: int  # items of the whole benchmark
 
-    def __post_init__(self):
+    def __post_init__(self, holders: dict[int, int]):
         self.sizes = np.array([len(s) for s in self.shingles], np.int64)
         every = np.concatenate([np.unique(s) for s in self.shingles]) if self.shingles else np.zeros(0, np.uint64)
         self.known, held = np.unique(every, return_counts=True)
-        self.weights = 1 + np.log(len(self.shingles) / np.maximum(held, 1))
-        self.most = 1 + np.log(max(1, len(self.shingles)))
+        self.weights = 1 + np.log(self.total / np.array([holders[s] for s in self.known.tolist()], float))
+        self.most = 1 + np.log(max(1, self.total))
         owners = np.repeat(np.arange(len(self.shingles)), [len(np.unique(s)) for s in self.shingles])
         order = np.argsort(every, kind="stable")
         self.owners, self.first = owners[order], np.concatenate([[0], np.cumsum(held)])
@@ -69,16 +71,15 @@ class Benchmark:
         near[near] = np.bitwise_count(prints[near] ^ self.prints[item]).sum(1) <= RADIUS
         return near
 
-    def weight(self, shingles: np.ndarray) -> np.ndarray:
-        """Rare shingles weigh more; those of no item weigh most."""
-        at = np.minimum(np.searchsorted(self.known, shingles), max(0, len(self.known) - 1))
-        return np.where(self.known[at] == shingles, self.weights[at], self.most)
-
     def similarity(self, window: np.ndarray, item: int) -> float:
-        """Weight of the shingles in common over the weight of all, repeats included."""
+        """Weight of the shingles in common over the weight of all, repeats included.
+
+        The fewer items hold a shingle, the more it weighs; one that is not in this item weighs most.
+        """
         values, inverse = np.unique(np.concatenate([window, self.shingles[item]]), return_inverse=True)
         a, b = np.bincount(inverse[: len(window)], minlength=len(values)), np.bincount(inverse[len(window) :], minlength=len(values))
-        weight = self.weight(values)
+        weight = np.full(len(values), self.most)
+        weight[b > 0] = self.weights[np.searchsorted(self.known, values[b > 0])]
         return float((np.minimum(a, b) * weight).sum() / (np.maximum(a, b) * weight).sum())
 
     def matches(self, shingles: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
@@ -107,32 +108,55 @@ class Benchmark:
                 yield int(item), best[0], -best[1], int(size)
 
 
-def _read_benchmark(ids: list[int], texts: list[str | None]) -> Benchmark:
-    split = words.split(pa.array(texts, pa.string()), lower=True)
-    hashes, shingles, short = split.hashes(), [], {}
-    for i in range(len(ids)):
-        own = hashes[split.first[i] : split.first[i + 1]]
-        shingles.append(np.sort(words.run_hashes(own, SHINGLE_WORDS)))
+def _item_shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes and sorted shingles of each item."""
+    split = words.split(texts, lower=True)
+    hashes = split.hashes()
+    for start, end in zip(split.first, split.first[1:], strict=False):
+        yield hashes[start:end], np.sort(words.run_hashes(hashes[start:end], SHINGLE_WORDS))
+
+
+def _read_benchmark(ids: list[int], texts: list[str | None], holders: dict[int, int], total: int) -> Benchmark:
+    shingles, short = [], {}
+    for i, (own, runs) in enumerate(_item_shingles(pa.array(texts, pa.string()))):
+        shingles.append(runs)
         if 0 < len(own) < SHINGLE_WORDS:
             short.setdefault((len(own), int(words.run_hashes(own, len(own))[0])), []).append(i)
-    return Benchmark(np.array(ids, np.int64), shingles, short)
+    return Benchmark(np.array(ids, np.int64), shingles, short, holders, total)
+
+
+def _shingle_holders(items: DataFrame) -> DataFrame:
+    """Per shingle of the benchmark: how many items hold it, and the passes that look for these."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (_, shingles), number in zip(_item_shingles(batch.column("text")), batch.column("pass"), strict=True):
+                own = np.unique(shingles).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"shingle": own, "pass": pa.array([number.as_py()] * len(own), pa.int64())})
+
+    return items.mapInArrow(run, "shingle long, pass long").groupBy("shingle").agg(F.count("*").alias("items"), F.collect_set("pass").alias("passes"))
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
+def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.8, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """The documents that hold an item of `items` (item_id, text), one row per document and item.
 
     Words are separated by ASCII white space and compared with A-Z in lower case. A match is a
     window of the item's size (or a shorter document as a whole) with a weighted similarity of 5-word shingles
     of `least` or more; its best similarity, first word and number of words are returned. An item
     of fewer than 5 words only matches a document that has just these words; one without words or
-    without text matches none. Rows without a doc_id keep a null there.
+    without text matches none. Rows without a doc_id keep a null there. How many items one pass looks for
+    bounds the memory of a task and has no effect on the result.
     """
     rows = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    passes = -(-rows.count() // ITEMS_PER_PASS) or 1
-    found = None
+    total = rows.count()
+    passes = -(-total // items_per_pass) or 1
+    rows = rows.withColumn("pass", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    holders, found = _shingle_holders(rows), None
     for number in range(passes):
-        part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id", "text").collect()
-        one = _matches(docs, _read_benchmark([r.item_id for r in part], [r.text for r in part]), least)
+        part = rows.where(F.col("pass") == number).orderBy("item_id", "text").collect()
+        counts = holders.where(F.array_contains("passes", F.lit(number).cast("long"))).select("shingle", "items").toArrow()
+        held = dict(zip(counts["shingle"].to_numpy().view(np.uint64).tolist(), counts["items"].to_pylist(), strict=True))
+        one = _matches(docs, _read_benchmark([r.item_id for r in part], [r.text for r in part], held, total), least)
         found = one if found is None else found.union(one)
     return found
 
