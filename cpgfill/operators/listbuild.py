@@ -15,13 +15,13 @@ PIECE_BASES = 200
 LINES_PER_BLOCK = 100_000
 
 
-def sites_of_assembly(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Every C directly followed by a G, from sequence text (``line_no``, ``line``).
+def placed_bases(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Short pieces of every sequence with their places, from sequence text (``line_no``, ``line``).
 
     A line starting with ``>`` opens a sequence, named up to the first white space; the lines
-    up to the next one hold its bases, in either case. Sites across line breaks count, sites
-    across sequences do not. Lines before the first ``>`` are ignored, and sequences that share
-    a name share their rows.
+    up to the next one hold its bases, in either case. Lines before the first ``>`` are ignored.
+    ``sequence`` tells sequences of the same name apart, ``offset`` is the place of the first of
+    the piece's ``n`` bases, and ``text`` is the piece with the base after it, if its sequence goes on.
 
     Lines are cut into short pieces and worked on in blocks of line numbers. What a block needs
     from the others (bases before it, the open sequence, the base after it) comes from a summary
@@ -59,12 +59,22 @@ def sites_of_assembly(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK)
     joined = (placed.join(summary, "block")
               .withColumn("sequence", F.when(F.col("opened").isNotNull(), here).otherwise(F.col("carried")))
               .withColumn("text", F.concat("piece", F.coalesce("next", "after", F.lit("")))))
+    return joined.where((F.col("n") > 0) & F.col("sequence").isNotNull()).select(
+        F.col("sequence.name").alias("chr"), F.col("sequence.at").alias("sequence"),
+        (F.col("before") + F.col("at") - F.col("sequence.at")).alias("offset"), "n", "piece", "text")
+
+
+def sites_of_assembly(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Every C directly followed by a G in the sequences of an assembly (see :func:`placed_bases`).
+
+    Sites across line breaks count, sites across sequences do not. Sequences that share a name share their rows.
+    """
     pairs = F.filter(F.sequence(F.lit(1), F.col("n").cast("int")),
                      lambda i: F.col("text").substr(i, F.lit(2)) == "CG")
-    start = F.col("before") + F.col("at") - F.col("sequence.at") + F.col("i") - 1
-    return (joined.where((F.col("n") > 0) & F.col("sequence").isNotNull() & F.col("text").contains("CG"))
-            .select("*", F.explode(pairs).alias("i"))
-            .select(F.col("sequence.name").alias("chr"), start.alias("start"), (start + 2).alias("end")).distinct())
+    start = F.col("offset") + F.col("i") - 1
+    return (placed_bases(lines, lines_per_block).where(F.col("text").contains("CG"))
+            .select("chr", "offset", F.explode(pairs).alias("i"))
+            .select("chr", start.alias("start"), (start + 2).alias("end")).distinct())
 
 
 def sites_in_regions(sites: DataFrame, regions: DataFrame, kinds: Sequence[str] = EXCLUDING_KINDS,

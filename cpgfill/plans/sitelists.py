@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpgfill.operators import listbuild
+from cpgfill.operators import islands, listbuild
 from cpgfill.operators import sites as S
 from cpgfill.session import shared_dir
 from cpgfill.sources import Tables
@@ -70,3 +70,15 @@ def exclusion_list_build(spark: SparkSession, folder: str, kinds=listbuild.EXCLU
     excluded = listbuild.sites_in_regions(t.cpg_sites(), t.genome_regions(), kinds)
     excluded.withColumn("reason", F.col("reasons")[0]).write.parquet(out)
     return spark.read.parquet(out).select("chr", "start", "reasons")
+
+
+def cpg_island_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The CpG islands of a genome assembly and their shores, written as a table of regions for the region jobs.
+
+    ``out`` is a new Parquet folder; without it the list goes to a new one in the shared folder.
+    """
+    out = out or shared_dir(spark, f"cpg-islands-{uuid.uuid4().hex}", "genome_regions.parquet")
+    found = islands.islands_and_shores(Tables(spark, folder).assembly_lines())
+    found.select(F.monotonically_increasing_id().alias("region_id"), "chr", "start", "end", "kind",
+                 F.lit(None).cast("string").alias("name")).write.parquet(out)
+    return spark.read.parquet(out).select("chr", "start", "end", "kind")
