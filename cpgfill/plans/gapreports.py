@@ -228,14 +228,14 @@ def site_values(run: Run, max_distance: int = 1000) -> DataFrame:
     value = F.when(interpolate.within_reach(max_distance),
                    F.when(F.col("avg").isNotNull(), F.col("avg")).otherwise(interpolate.interpolated()))
     cells = run.gaps(keep=("site_id", *whole)).select(
-        *site, *whole, F.struct("source_sample", value.alias("v")).alias("_c"))
+        *site, *whole, F.struct("source_sample", value.alias("v"), F.col("avg").isNotNull().alias("m")).alias("_c"))
     per_site = cells.groupBy(*site, *whole).agg(F.array_sort(F.collect_list("_c")).alias("_cs"))
-    return per_site.select(*site, F.transform("_cs", lambda c: c["v"]).alias("values"))
+    return per_site.select(*site, F.transform("_cs", lambda c: c["v"]).alias("values"), F.transform("_cs", lambda c: c["m"]).alias("measured"))
 
 
 def methylation_matrix(spark: SparkSession, folder: str, max_distance: int = 1000) -> DataFrame:
     """Site-by-sample matrix of final methylation, one row per usable site."""
-    return site_values(Run(spark, folder), max_distance)
+    return site_values(Run(spark, folder), max_distance).drop("measured")
 
 
 def sample_components(spark: SparkSession, folder: str, components: int = 5) -> DataFrame:
@@ -245,6 +245,14 @@ def sample_components(spark: SparkSession, folder: str, components: int = 5) ->
     return C.sample_components(site_values(run), sorted(run.samples), components)
 
 
+def tissue_composition_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The shares of tissues that explain each sample best, to spot contamination, mislabelled samples and normal tissue in tumours."""
+    from cpgfill.operators import composition
+    run = Run(spark, folder)
+    filled = {r.source_sample for r in run.anchors.select("source_sample").distinct().collect()}
+    return composition.tissue_shares(site_values(run), sorted(run.samples), filled)
+
+
 def sample_qc_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One quality line per sample: calls, merged sites, cap and the split of its listed sites."""
     from cpgfill.operators import calls as C
