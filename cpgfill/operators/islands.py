@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpgfill.operators.listbuild import placed_bases
+from cpgfill.operators.sequences import KEY, by_block
 
 WINDOW = 200
 SHORE = 2000
 BLOCK_BASES = 1_000_000
-KEY = ["chr", "sequence"]
 
 
 def island_bases(text: np.ndarray) -> np.ndarray:
@@ -44,27 +44,17 @@ def island_bases(text: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def _stretches(lines: DataFrame, block_bases: int) -> DataFrame:
+def _stretches(placed: DataFrame, block_bases: int) -> DataFrame:
     """Stretches of island bases within each block of a sequence."""
     reach = WINDOW - 1
-    first = F.floor(F.greatest(F.col("offset") - reach, F.lit(0)) / block_bases)
-    last = F.floor((F.col("offset") + F.col("n") - 1 + reach) / block_bases)
-    pieces = lines.select(*KEY, "offset", F.regexp_replace("piece", "[^ACGT]", "N").alias("piece"), F.explode(F.sequence(first, last)).alias("block"))
-
-    def found(group: pa.Table) -> pa.Table:
-        block = group.column("block")[0].as_py()
-        begin = block * block_bases - reach
-        text = np.zeros(block_bases + 2 * reach, np.uint8)
-        for offset, piece in zip(group.column("offset").to_pylist(), group.column("piece").to_pylist(), strict=True):
-            at = offset - begin
-            part = np.frombuffer(piece.encode(), np.uint8)[max(0, -at) : max(0, len(text) - at)]
-            text[max(0, at) : max(0, at) + len(part)] = part
+
+    def found(chr: str, sequence: int, start: int, text: np.ndarray) -> pa.Table:
         inside = np.concatenate([[False], island_bases(text)[reach:-reach], [False]])
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + block * block_bases
-        key = {name: pa.array([group.column(name)[0].as_py()] * (len(edges) // 2), group.schema.field(name).type) for name in KEY}
-        return pa.table(key | {"start": edges[::2], "end": edges[1::2]})
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + start
+        n = len(edges) // 2
+        return pa.table({"chr": pa.array([chr] * n, pa.string()), "sequence": pa.array([sequence] * n, pa.int64()), "start": edges[::2], "end": edges[1::2]})
 
-    return pieces.groupBy(*KEY, "block").applyInArrow(found, "chr string, sequence long, start long, end long")
+    return by_block(placed, found, "chr string, sequence long, start long, end long", block_bases, reach, reach)
 
 
 def islands_and_shores(lines: DataFrame, block_bases: int = BLOCK_BASES) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpgfill.operators import islands, listbuild
+from cpgfill.operators import islands, listbuild, mappability
 from cpgfill.operators import sites as S
 from cpgfill.session import shared_dir
 from cpgfill.sources import Tables
@@ -82,3 +82,20 @@ def cpg_island_build(spark: SparkSession, folder: str, out: str | None = None) -
     found.select(F.monotonically_increasing_id().alias("region_id"), "chr", "start", "end", "kind",
                  F.lit(None).cast("string").alias("name")).write.parquet(out)
     return spark.read.parquet(out).select("chr", "start", "end", "kind")
+
+
+def site_mappability_run(spark: SparkSession, folder: str, read_length: int = 100, least: float = 0.5,
+                         out: str | None = None) -> DataFrame:
+    """How well bisulfite reads can be placed at each CpG site of an assembly.
+
+    Sites where less than the share ``least`` of the reads is unique, or which no read holds, are written as an exclusion list: to the new
+    Parquet folder ``out``, or without it to a new one in the shared folder.
+    """
+    name = uuid.uuid4().hex
+    out = out or shared_dir(spark, f"mappability-{name}", "excluded_sites.parquet")
+    every = shared_dir(spark, f"mappability-{name}", "sites.parquet")
+    mappability.site_mappability(Tables(spark, folder).assembly_lines(), read_length).write.parquet(every)
+    found = spark.read.parquet(every)
+    poor = found.where(F.col("mappability").isNull() | (F.col("mappability") < least))
+    poor.select("chr", "start", F.lit("low_mappability").alias("reason")).write.parquet(out)
+    return found
