@@ -257,3 +257,38 @@ def find_gaps(usable: DataFrame, observed: DataFrame, samples: Sequence[str], *,
     return filled.withColumn("avg", masked_avg).select(
         "source_sample", "chr", "start", "end", "strand", "avg", *extra, "sample", "total_coverage", "over",
         "b_start", "f_start", "b_meth", "f_meth", "b_dist", "f_dist", *keep)
+
+
+def anchor_distances(sites_b: DataFrame, obs_b: DataFrame, samples: Sequence[str], levels: Sequence[int], partitions: int,
+                     groups: int = 1) -> DataFrame:
+    """Every sample's usable sites with the distances to the nearest anchors for several minimum coverages at once.
+
+    Column ``back{i}`` / ``ahead{i}`` belongs to the i-th of ``levels``: 0 at an anchor, null without an anchor on that side. All
+    levels share one sort. As in :func:`find_gaps`, anchors beyond a bucket reach it by two carry rows.
+    """
+    numbers = range(len(levels))
+    anchor = [masked(F.col("avg"), F.col("total_coverage"), F.col("over"), level).isNotNull() for level in levels]
+    ends = observations_on_list(sites_b, obs_b).groupBy(*SERIES, BUCKET).agg(
+        *[F.max(F.when(anchor[i], F.col("start"))).alias(f"_last{i}") for i in numbers],
+        *[F.min(F.when(anchor[i], F.col("start"))).alias(f"_first{i}") for i in numbers])
+    by_bucket = Window.partitionBy(*SERIES).orderBy(BUCKET)
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carried = site_buckets(sites_b, samples, groups).join(ends, [*SERIES, BUCKET], "left").select(
+        *SERIES, BUCKET, *[F.last(f"_last{i}", ignorenulls=True).over(earlier).alias(f"_b{i}") for i in numbers],
+        *[F.expr(f"lead(_first{i}) IGNORE NULLS").over(by_bucket).alias(f"_f{i}") for i in numbers])
+    places = F.array(F.struct(F.lit(nb.MIN_POS).alias("_ord"), F.lit(nb.KIND_CARRY_IN).alias("_kind")),
+                     F.struct(F.lit(nb.MAX_POS).alias("_ord"), F.lit(nb.KIND_CARRY_OUT).alias("_kind")))
+    carries = partitioned(carried.select("*", F.inline(places)), partitions)
+
+    rows = _merge_observations(_stream(sites_b, obs_b, samples, carries, groups))
+    here = [F.when((F.col("_kind") == nb.KIND_ROW) & anchor[i], F.col("start")) for i in numbers]
+    w = Window.partitionBy(*SERIES, BUCKET).orderBy("_ord", "_kind")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The carry row before a bucket only tells of anchors before it, the one after it only of those after it.
+    sources = rows.select("source_sample", "start", "_ord", "_kind", "chr", BUCKET, *[own.alias(f"_own{i}") for i, own in enumerate(here)],
+                          *[F.coalesce(here[i], F.when(F.col("_kind") == nb.KIND_CARRY_IN, F.col(f"_b{i}"))).alias(f"_b{i}") for i in numbers],
+                          *[F.coalesce(here[i], F.when(F.col("_kind") == nb.KIND_CARRY_OUT, F.col(f"_f{i}"))).alias(f"_f{i}") for i in numbers])
+    found = sources.select("source_sample", "chr", "start", "_kind",
+                           *[(F.col("start") - F.last(f"_b{i}", ignorenulls=True).over(so_far)).alias(f"back{i}") for i in numbers],
+                           *[(F.coalesce(f"_own{i}", F.expr(f"lead(_f{i}) IGNORE NULLS").over(w)) - F.col("start")).alias(f"ahead{i}") for i in numbers])
+    return found.where(F.col("_kind") == nb.KIND_ROW).drop("_kind")

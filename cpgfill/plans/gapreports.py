@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,17 +107,14 @@ def min_coverage_sweep(spark: SparkSession, folder: str, levels=COVERAGE_LEVELS,
                        max_distance: int = 1000) -> DataFrame:
     """For several minimum coverages: anchors kept, gaps, and gaps fillable within reach."""
     run = Run(spark, folder)
-    parts = []
-    for level in levels:
-        gaps = run.gaps(min_coverage=level)
-        is_gap = F.col("avg").isNull()
-        parts.append(gaps.groupBy("source_sample").agg(
-            F.count(F.when(~is_gap, 1)).alias("n_anchor"),
-            F.count(F.when(is_gap, 1)).alias("n_gaps"),
-            F.count(F.when(is_gap & interpolate.within_reach(max_distance), 1)).alias("n_fillable"))
-            .withColumn("min_coverage", F.lit(level)))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("source_sample", "min_coverage", "n_anchor", "n_gaps", "n_fillable")
+    sites = align.anchor_distances(run.sites_b, run.observed_b, run.samples, levels, run.partitions, run.groups)
+    counts = []
+    for i, level in enumerate(levels):
+        back, ahead = F.col(f"back{i}"), F.col(f"ahead{i}")
+        is_anchor = F.coalesce(back == 0, F.lit(False))
+        counts.append(F.struct(F.lit(level).alias("min_coverage"), F.count_if(is_anchor).alias("n_anchor"), F.count_if(~is_anchor).alias("n_gaps"),
+                               F.count_if(~is_anchor & (back <= max_distance) & (ahead <= max_distance)).alias("n_fillable")))
+    return sites.groupBy("source_sample").agg(F.array(*counts).alias("_levels")).select("source_sample", F.inline("_levels"))
 
 
 def gap_run_rows(gaps: DataFrame) -> DataFrame:
