@@ -51,17 +51,21 @@ def judged(lines: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+def typed_calls(good: DataFrame) -> DataFrame:
+    """Adds the columns of a call to judged good lines."""
+    return good.withColumns({
+        "source_sample": sample_of_file("file_name"),
+        "chr": normalise_chr(_field(1)),
+        "start": _field(2).try_cast("long"),
+        "end": _field(3).try_cast("long"),
+        "strand": _field(6),
+        "coverage": _field(10).try_cast("long"),
+        "percent_methylated": _field(11).try_cast("double")})
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Good lines as typed calls, one row per line."""
-    good = judged(body_lines(lines)).where(F.col("reason").isNull())
-    return good.select(
-        sample_of_file("file_name").alias("source_sample"), "line_no",
-        normalise_chr(_field(1)).alias("chr"),
-        _field(2).try_cast("long").alias("start"),
-        _field(3).try_cast("long").alias("end"),
-        _field(6).alias("strand"),
-        _field(10).try_cast("long").alias("coverage"),
-        _field(11).try_cast("double").alias("percent_methylated"))
+    return typed_calls(judged(body_lines(lines)).where(F.col("reason").isNull())).select(*PARSED_COLUMNS)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:

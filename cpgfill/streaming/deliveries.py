@@ -58,26 +58,50 @@ def run_delivery_qc(spark: SparkSession, landing: str, checkpoint: str, sink: st
     return spark.read.parquet(sink).select(*QC_COLUMNS)
 
 
+def _without_first_lines(batch: DataFrame, batch_id: int, first_lines: str) -> DataFrame:
+    """The lines that can be parsed now: those of ``batch`` but each file's first one so far, which is held back.
+
+    A line held back before is among them if ``batch`` has an earlier one of its file. ``first_lines`` is a table of each batch's first
+    line per file. The smallest of these is the line held back, so a replayed batch finds the state that it found before.
+    """
+    spark = batch.sparkSession
+    smallest = F.min(F.struct("line_no", "line")).alias("_first")
+    (batch.groupBy("file_name").agg(smallest).select("file_name", "_first.*")
+     .write.mode("overwrite").parquet(os.path.join(first_lines, f"batch={batch_id}")))
+    known = spark.read.schema(schemas.BED_LINES).option("basePath", first_lines).parquet(first_lines).where(F.col("batch") <= batch_id)
+    files = known.groupBy("file_name").agg(
+        F.max("batch").alias("_latest"), F.min("line_no").alias("_first"),
+        F.min(F.when(F.col("batch") < batch_id, F.struct("line_no", "line"))).alias("_held")).where(F.col("_latest") == batch_id)
+    arrived = batch.join(F.broadcast(files.select("file_name", "_first")), "file_name").where(F.col("line_no") > F.col("_first"))
+    released = files.where(F.col("_held.line_no") > F.col("_first")).select("file_name", "_held.*")
+    return arrived.select(*released.columns).unionByName(released)
+
+
 def run_raw_parse(spark: SparkSession, landing: str, checkpoint: str, table: str,
                   files_per_batch: int = 1, quarantine_out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Streams raw lines into a judged-lines table; returns (parsed calls, quarantine).
+    """Streams raw lines into a table of calls and bad lines; returns (parsed calls, quarantine).
 
-    A file's first line is its smallest line number over everything received, which
-    a batch cannot know, so every line is kept with its reason, and the first line
-    of each file is removed when the outputs are read. Each batch writes its own
-    partition of the table, replaced if the batch is replayed.
+    Each line is parsed once, in the batch in which it arrives. Only a file's first line, its smallest line number, must be in neither
+    output, and a batch cannot know whether an earlier one is still to come. So the first line so far
+    waits, and is parsed once an earlier one has arrived. Each batch writes its own partition of the
+    table, replaced if the batch is replayed.
     """
+    judged, first_lines = os.path.join(table, "judged"), os.path.join(table, "first_lines")
     lines = (spark.readStream.schema(schemas.BED_LINES).option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing))
 
     def store(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
+        rows = textparse.typed_calls(textparse.judged(_without_first_lines(df, batch_id, first_lines)))
+        good = F.col("reason").isNull()
+        fields = [c for c in textparse.PARSED_COLUMNS if c != "line_no"]
+        (rows.select("file_name", "line_no", "reason", F.when(~good, F.col("line")).alias("line"), *[F.when(good, F.col(c)).alias(c) for c in fields])
+         .write.mode("overwrite").parquet(os.path.join(judged, f"batch={batch_id}")))
 
     (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
      .trigger(availableNow=True).start().awaitTermination())
-    received = spark.read.schema(schemas.BED_LINES).parquet(table).dropDuplicates(["file_name", "line_no"])
-    parsed, quarantine = textparse.parse_lines(received), textparse.quarantine_lines(received)
+    received = spark.read.parquet(judged).dropDuplicates(["file_name", "line_no"])
+    parsed = received.where(F.col("reason").isNull()).select(*textparse.PARSED_COLUMNS)
+    quarantine = received.where(F.col("reason").isNotNull()).select(*textparse.QUARANTINE_COLUMNS)
     if quarantine_out is not None:
         quarantine.write.mode("overwrite").parquet(quarantine_out)
     return parsed, quarantine
