@@ -35,19 +35,21 @@ def treated_reads(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 
 
 def unique_reads(placed: DataFrame, length: int, block_bases: int = BLOCK_BASES) -> DataFrame:
-    """Sequence and first position of every read that no other read of either strand equals, one row per read."""
+    """Sequence and first position of every read that no other read of either strand equals, one row per read.
+
+    Sequences are told apart by number alone, which keeps these many rows short.
+    """
 
     def reads(chr: str, sequence: int, start: int, text: np.ndarray) -> pa.Table:
         ahead, one = treated_reads(text, length)
         back, other = treated_reads(_COMPLEMENT[text[::-1]], length)
         starts, packed = np.concatenate([ahead, len(text) - length - back]) + start, np.concatenate([one, other])
         letters = pa.Array.from_buffers(pa.binary(packed.shape[1]), len(packed), [None, pa.py_buffer(packed.tobytes())])
-        same = lambda value, kind: pa.array([value], kind).take(pa.array(np.zeros(len(starts), np.int32)))
-        return pa.table({"chr": same(chr, pa.string()), "sequence": same(sequence, pa.int64()), "position": starts, "letters": letters.cast(pa.binary())})
+        return pa.table({"sequence": np.full(len(starts), sequence), "position": starts, "letters": letters.cast(pa.binary())})
 
-    every = by_block(placed, reads, "chr string, sequence long, position long, letters binary", block_bases, 0, length - 1)
-    return (every.groupBy("letters").agg(F.count("*").alias("reads"), *[F.min(c).alias(c) for c in (*KEY, "position")])
-            .where("reads = 1").select(*KEY, "position"))
+    every = by_block(placed, reads, "sequence long, position long, letters binary", block_bases, 0, length - 1)
+    return (every.groupBy("letters").agg(F.count("*").alias("reads"), F.min("sequence").alias("sequence"), F.min("position").alias("position"))
+            .where("reads = 1").select("sequence", "position"))
 
 
 def site_mappability(lines: DataFrame, length: int = 100, block_bases: int = BLOCK_BASES) -> DataFrame:
@@ -76,7 +78,7 @@ def site_mappability(lines: DataFrame, length: int = 100, block_bases: int = BLO
         return pa.table({"chr": sites.column("chr"), "sequence": sites.column("sequence"), "start": sites.column("start"),
                          "n_reads": np.maximum(0, 2 * (last - first + 1)), "n_unique": np.maximum(0, n)})
 
-    by = [*KEY, "block"]
+    by = ["sequence", "block"]
     parts = sites.groupBy(*by).cogroup(unique.groupBy(*by)).applyInArrow(counted, "chr string, sequence long, start long, n_reads long, n_unique long")
     # A site near the start of a block has a row in the block before, too, with the same reads but other unique ones.
     each = parts.groupBy(*KEY, "start").agg(F.max("n_reads").alias("n_reads"), F.sum("n_unique").alias("n_unique"))
