@@ -58,7 +58,8 @@ def single_strand_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def strand_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample, agreement of the two strands of a site."""
-    return ST.strand_concordance(Run(spark, folder).sample_calls)
+    run = Run(spark, folder)
+    return ST.strand_concordance(run.sample_calls, run.call_parts)
 
 
 def coverage_depth_by_chromosome(spark: SparkSession, folder: str) -> DataFrame:
