@@ -47,12 +47,8 @@ def sample_corrections(run: Run, totals: DataFrame, max_distance: int) -> DataFr
     return sums.select("source_sample", coefficients(F.col("alone"), [CAUTION] * 2).alias("alone"), coefficients(F.col("near"), [CAUTION] * 3).alias("near"))
 
 
-def cohort_impute(run: Run, max_distance: int = 1000) -> DataFrame:
-    """A row for every usable site of every sample. Anchors stay, limited to 0..100.
-
-    A gap is filled if it has an anchor in reach on both sides or if another sample has an anchor at the site.
-    Without the latter, its value is interpolated as in fast mode.
-    """
+def _with_fills(run: Run, max_distance: int) -> DataFrame:
+    """The gap search with each site's value by the cohort, ``_filled``."""
     totals = site_totals(run)
     sites = run.kept_sites(run.sites_b.join(totals, SITE, "left"))
     models = sample_corrections(run, totals, max_distance)
@@ -62,9 +58,17 @@ def cohort_impute(run: Run, max_distance: int = 1000) -> DataFrame:
     others, near = F.col("site_total") / F.col("site_n"), F.when(interpolate.within_reach(max_distance), clipped(interpolate.interpolated()))
     guess = F.when(near.isNull(), others + F.coalesce(weighted(F.col("alone"), _features(others)), F.lit(0.0))).otherwise(
         others + F.coalesce(weighted(F.col("near"), _features(others, near)), F.lit(0.0)))
-    filled = clipped(F.coalesce(guess, near))
+    return rows.withColumn("_filled", clipped(F.coalesce(guess, near)))
+
+
+def cohort_impute(run: Run, max_distance: int = 1000) -> DataFrame:
+    """A row for every usable site of every sample. Anchors stay, limited to 0..100.
+
+    A gap is filled if it has an anchor in reach on both sides or if another sample has an anchor at the site.
+    Without the latter, its value is interpolated as in fast mode.
+    """
     anchor = F.col("avg").isNotNull()
-    return rows.withColumn("_filled", filled).select(
+    return _with_fills(run, max_distance).select(
         "source_sample", "chr", "start", "end", "strand",
         F.when(anchor, F.col("source_sample")).when(F.col("_filled").isNotNull(), F.lit(interpolate.IMPUTED)).otherwise(F.col("sample")).alias("sample"),
         F.when(anchor, clipped(F.col("avg"))).otherwise(F.col("_filled")).alias("methylation"), "total_coverage")
@@ -90,10 +94,14 @@ def cohort_holdout_eval(spark: SparkSession, folder: str, every: int = 10, max_d
     anchors = run.anchors.select("source_sample", "chr", align.BUCKET, "start", "avg")
     numbered = nb.ordinal_in_series(anchors, series=align.SERIES, bucket=align.BUCKET, pos="start")
     hidden = numbered.where(F.col("ordinal") % every == 0).select(*key, clipped(F.col("avg")).alias("truth"))
-    rest = Run(spark, folder, observed=run.observed.join(hidden, key, "left_anti"), samples=run.samples, base=run)
-    cohort = cohort_impute(rest, max_distance).select(*key, F.col("methylation").alias("cohort"))
-    fast = interpolate.fast_impute(rest.gaps_fast, max_distance).select(*key, F.col("methylation").alias("fast"))
-    found = hidden.join(cohort, key).join(fast, key, "left")
+    # A hidden anchor stays as an observation without a value. So only observed sites, not all gaps, need to meet the hidden values.
+    marks = hidden.select(*key, F.lit(True).alias("_hidden")).distinct()
+    value = F.when(F.col("_hidden").isNull(), F.col("avg"))
+    blanked = run.observed.join(marks, key, "left").withColumn("avg", value).select(*run.observed.columns)
+    rest = Run(spark, folder, observed=blanked, samples=run.samples, base=run)
+    observed_gaps = _with_fills(rest, max_distance).where(F.col("avg").isNull() & F.col("total_coverage").isNotNull())
+    fast = F.when(interpolate.within_reach(max_distance), interpolate.interpolated())
+    found = hidden.join(observed_gaps.select(*key, F.col("_filled").alias("cohort"), fast.alias("fast")), key)
     both = F.col("fast").isNotNull()
     error = lambda name: F.avg(F.when(both, F.abs(F.col(name) - F.col("truth"))))
     return found.groupBy("source_sample").agg(F.count("*").alias("n_hidden"), F.count("cohort").alias("n_filled"), F.count("fast").alias("n_both"),
