@@ -10,6 +10,7 @@ from cpgfill.sources import Tables
 
 GROUPING_JOBS = [
     observations.collapse_strands,
+    observations.approx_coverage_cap,
     deliveries.duplicate_call_report,
 ]
 
