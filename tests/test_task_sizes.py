@@ -11,6 +11,7 @@ from cpgfill.sources import Tables
 GROUPING_JOBS = [
     observations.collapse_strands,
     observations.approx_coverage_cap,
+    observations.approx_distinct_observed_sites,
     deliveries.duplicate_call_report,
 ]
 
