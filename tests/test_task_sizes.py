@@ -12,6 +12,7 @@ GROUPING_JOBS = [
     observations.collapse_strands,
     observations.approx_coverage_cap,
     observations.approx_distinct_observed_sites,
+    observations.observed_sites,
     deliveries.duplicate_call_report,
 ]
 
