@@ -13,6 +13,7 @@ GROUPING_JOBS = [
     observations.approx_coverage_cap,
     observations.approx_distinct_observed_sites,
     observations.observed_sites,
+    observations.strand_concordance,
     deliveries.duplicate_call_report,
 ]
 
