@@ -14,6 +14,7 @@ GROUPING_JOBS = [
     observations.approx_distinct_observed_sites,
     observations.observed_sites,
     observations.strand_concordance,
+    observations.coverage_cap,
     deliveries.duplicate_call_report,
 ]
 
