@@ -15,6 +15,7 @@ GROUPING_JOBS = [
     observations.observed_sites,
     observations.strand_concordance,
     observations.coverage_cap,
+    observations.coverage_histogram,
     deliveries.duplicate_call_report,
 ]
 
