@@ -16,6 +16,7 @@ GROUPING_JOBS = [
     observations.strand_concordance,
     observations.coverage_cap,
     observations.coverage_histogram,
+    observations.single_strand_sites,
     deliveries.duplicate_call_report,
 ]
 
