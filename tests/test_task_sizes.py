@@ -17,6 +17,7 @@ GROUPING_JOBS = [
     observations.coverage_cap,
     observations.coverage_histogram,
     observations.single_strand_sites,
+    observations.coverage_depth_by_chromosome,
     deliveries.duplicate_call_report,
 ]
 
