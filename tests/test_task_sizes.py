@@ -18,6 +18,7 @@ GROUPING_JOBS = [
     observations.coverage_histogram,
     observations.single_strand_sites,
     observations.coverage_depth_by_chromosome,
+    observations.off_list_observations,
     deliveries.duplicate_call_report,
 ]
 
