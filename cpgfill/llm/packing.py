@@ -9,6 +9,7 @@ neither needs all lengths in one place nor suffers from sorted or grouped input.
 from __future__ import annotations
 
 import json
+from array import array
 import os
 import re
 import zlib
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text in a group, on average: some thousand documents and over a thousand sequences.
 GROUP_BYTES = 8 << 20
-#: Words whose ids a task remembers.
-CACHED_WORDS = 1_600_000
+#: Words whose ids a task remembers, at some 200 bytes each.
+CACHED_WORDS = 600_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -82,6 +83,9 @@ class WordTokenizer:
     So a word's ids are those of its lower-case form without the closing marks, and then those of
     the marks. Each of the two is tokenized once and remembered. Special tokens do depend on case, so a text
     with anything like one is tokenized as a whole.
+
+    Most different words of a large corpus are rare. So only words that return soon are remembered for long: once there are
+    too many, those that were not needed since the last time are forgotten.
     """
 
     MARKS = b".,;:!?|&%$#*"
@@ -89,7 +93,7 @@ class WordTokenizer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_str(definition), {}, {}
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         # What all special tokens begin with, whatever the case; few texts hold it.
         self.opening = re.match(r"[^a-z]*", os.path.commonprefix(self.special))[0]
@@ -102,15 +106,17 @@ class WordTokenizer:
     def _ids_by_word(self, texts: list[str]) -> list[np.ndarray]:
         # Bytes are split at ASCII white space only, and only ASCII letters change case.
         split = [text.encode().lower().split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        known = self.known
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
         new = {w for words in split for w in words if w not in known}
+        known.update({w: older[w] for w in new if w in older})
+        new.difference_update(known)
         parts = {w: (core, w[len(core):]) for w in new if (core := w.rstrip(self.MARKS)) and core.decode()[-1].isalpha()}
         whole = iter({p for w in new for p in parts.get(w, (w,)) if p and p not in known})
-        while some := list(islice(whole, 50_000)):
+        while some := list(islice(whole, 5_000)):
             for word, encoded in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
+                known[word] = array("I", encoded.ids).tobytes()
         known.update({w: known[core] + known[marks] for w, (core, marks) in parts.items() if marks})
         return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
 
