@@ -12,6 +12,9 @@ candidates the same length and is zero in queries.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,20 +58,37 @@ class Index:
         self.low, self.high = (np.array([f(points[rows], axis=0) for rows in self.leaves]) for f in (np.min, np.max))
         self.reach = chi_square_quantile(DIRECTIONS, CONFIDENCE_DEVIATE)
 
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and inner products of about the k best vectors; of equally good ones those with the smallest ids."""
-        at = query @ self.directions[:-1]
-        gaps = (np.maximum(0, np.maximum(self.low - at, at - self.high)) ** 2).sum(1)
-        rows, scores, own = np.zeros(0, np.int64), np.zeros(0), query @ query
-        for leaf in np.argsort(gaps):
-            if len(rows) >= k and gaps[leaf] > self.reach * max(0.0, own + self.length**2 - 2 * scores.min()):
-                break
-            # Summed up row by row, equal products are exactly equal.
-            own_scores = (self.vectors[self.leaves[leaf]] * query).sum(1)
-            rows, scores = np.concatenate([rows, self.leaves[leaf]]), np.concatenate([scores, own_scores])
-            best = np.lexsort((self.ids[rows], -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of the query, row number and inner product of about the k best vectors of each query; of equally good ones those with
+        the smallest ids.
+
+        All queries search at once, each its own nearest leaves first and twice as many in every turn, so that a leaf is compared with many queries
+        in one step.
+        """
+        at, gaps = queries @ self.directions[:-1], np.zeros((len(queries), len(self.leaves)))
+        for low, high, own in zip(self.low.T, self.high.T, at.T, strict=True):
+            gaps += np.maximum(0, np.maximum(low - own[:, None], own[:, None] - high)) ** 2
+        turns = np.zeros(gaps.shape, np.int64)
+        np.put_along_axis(turns, gaps.argsort(1), np.frexp(np.arange(len(self.leaves)))[1][None], 1)
+        lengths, least = (queries**2).sum(1) + self.length**2, np.full(len(queries), -np.inf)
+        best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for turn in range(turns.max() + 1):
+            open_ = (turns == turn) & (gaps <= self.reach * np.maximum(0, lengths - 2 * least)[:, None])
+            found = [best]
+            for rows, asking in zip(self.leaves, open_.T, strict=True):
+                asking = np.flatnonzero(asking)
+                scores = np.einsum("qd,vd->qv", queries[asking], self.vectors[rows])
+                query, row = np.nonzero(scores >= least[asking, None])
+                found.append((asking[query], rows[row], scores[query, row]))
+            query, row, score = map(np.concatenate, zip(*found, strict=True))
+            order = np.lexsort((self.ids[row], -score, query))
+            query, row, score = query[order], row[order], score[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            least[query[place == k - 1]] = score[place == k - 1]
+            best = query[place < k], row[place < k], score[place < k]
+        query, row, _ = best
+        # Summed up row by row, equal products are exactly equal.
+        return query, row, (self.vectors[row] * queries[query]).sum(1)
 
 
 def nearest(vectors: DataFrame, queries, k: int = 20) -> DataFrame:
@@ -103,11 +123,13 @@ def nearest(vectors: DataFrame, queries, k: int = 20) -> DataFrame:
             stacked = lambda table: table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
             own = candidates.column("ids").to_pylist()
             index = Index(stacked(candidates), length, np.array([ids[0] for ids in own]))
-            for key, query in zip(wanted.column("key").to_pylist(), stacked(wanted), strict=True):
-                found = sorted((-score, i) for row, score in zip(*map(np.ndarray.tolist, index.search(query, k + 1)), strict=True) for i in own[row])[: k + 1]
-                keys += [key] * len(found)
-                ids += [i for _, i in found]
-                scores += [-score for score, _ in found]
+            found = zip(*map(np.ndarray.tolist, index.search(stacked(wanted), k + 1)), strict=True)
+            names = wanted.column("key").to_pylist()
+            for query, rows in groupby(found, itemgetter(0)):
+                best = sorted((-score, i) for _, row, score in rows for i in own[row])[: k + 1]
+                keys += [names[query]] * len(best)
+                ids += [i for _, i in best]
+                scores += [-score for score, _ in best]
         return pa.table({"key": pa.array(keys, pa.string()), "vec_id": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.float64())})
 
     by = ("size", "block", "part")
