@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cpgfill import schemas
-from cpgfill.operators.mappability import site_mappability
+from cpgfill.operators.mappability import site_mappability, treated_stretches
 
 OTHER = str.maketrans("ACGT", "TGCA")
 
@@ -48,3 +49,14 @@ def test_reads_are_counted_over_both_strands(spark, length, block_bases):
 
 def test_no_sequence(spark):
     assert site_mappability(_table(spark, [], 9)).count() == 0
+
+
+def test_successive_reads_travel_together():
+    """Equal reads get equal marks, and stretches have far fewer letters than their reads."""
+    text = "".join(random.Random(1).choices("ACGT", k=5000))
+    text += "N" + text[1000:3000]
+    marks, starts, counts, letters = treated_stretches(np.frombuffer(text.encode(), np.uint8), 100)
+    reads = [(start + i, part[i : i + 100], mark) for mark, start, n, part in zip(marks, starts, counts, letters, strict=True) for i in range(n)]
+    assert [at for at, _, _ in reads] == [at for at in range(len(text) - 99) if "N" not in text[at : at + 100]]
+    assert len({read for _, read, _ in reads}) == len({(read, mark) for _, read, mark in reads}) == 4901
+    assert sum(map(len, letters)) < 100 * len(reads) / 10
