@@ -14,10 +14,11 @@ import os
 import re
 import zlib
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +96,10 @@ class WordTokenizer:
 
         self.tokenizer, self.known, self.older = Tokenizer.from_str(definition), {}, {}
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Whether a token ends a word, by its id.
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         # What all special tokens begin with, whatever the case; few texts hold it.
         self.opening = re.match(r"[^a-z]*", os.path.commonprefix(self.special))[0]
 
@@ -103,27 +108,50 @@ class WordTokenizer:
         plain = iter(self._ids_by_word([text for text, special in zip(texts, whole, strict=True) if not special]))
         return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4") if special else next(plain) for text, special in zip(texts, whole, strict=True)]
 
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words of letters alone go as one text, which takes far less time, and are told apart by the tokens that end a word."""
+        letters = [word for word in words if word.isalpha()]
+        together = self._texts_ids([" ".join(letters)])[0] if letters else b""
+        ends = np.flatnonzero(self.closing[np.frombuffer(together, "<u4")]) * 4 + 4
+        if len(ends) != len(letters):
+            return self._texts_ids(words)
+        apart = (together[begin:end] for begin, end in pairwise([0, *ends.tolist()]))
+        others = iter(self._texts_ids([word for word in words if not word.isalpha()]))
+        return [next(apart if word.isalpha() else others) for word in words]
+
+    def _texts_ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", encoded.ids).tobytes() for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _ids_by_word(self, texts: list[str]) -> list[np.ndarray]:
-        # Bytes are split at ASCII white space only, and only ASCII letters change case.
-        split = [text.encode().lower().split() for text in texts]
+        # Texts are split at ASCII white space only, and only ASCII letters change case. Each different word is then looked up once.
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string())))
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS // 2:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        new = {w for words in split for w in words if w not in known}
+        new = {w for w in different if w not in known}
         known.update({w: older[w] for w in new if w in older})
         new.difference_update(known)
         parts = {w: (core, w[len(core):]) for w in new if (core := w.rstrip(self.MARKS)) and core.decode()[-1].isalpha()}
-        whole = iter({p for w in new for p in parts.get(w, (w,)) if p and p not in known})
+        whole = iter({p for w in new for p in parts.get(w, (w,)) if p not in known})
         while some := list(islice(whole, 5_000)):
-            for word, encoded in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
-                known[word] = array("I", encoded.ids).tobytes()
+            known.update(zip(some, self._encoded([w.decode() for w in some]), strict=True))
         known.update({w: known[core] + known[marks] for w, (core, marks) in parts.items() if marks})
-        return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
+        found = [known[w] for w in different]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32) // 4
+        ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<u4")).take(words.indices)
+        values, begins = ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return [values[begin:end] for begin, end in pairwise(begins)]
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this Python process, which later tasks find with the words it knows."""
+    """The tokenizer of this Python process, which later tasks find with the words it knows.
+
+    It uses one thread, as the other cores have tasks of their own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(definition)
 
 
@@ -140,7 +168,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2) ->
     groups = total // GROUP_BYTES + 1
     def run(key: tuple, group: pa.Table) -> pa.Table:
         words, ids = word_tokenizer(tokenizer), []
-        for batch in group.select(["text"]).to_batches(max_chunksize=256):
+        for batch in group.select(["text"]).to_batches(max_chunksize=2_000):
             ids += words.ids([text or "" for text in batch.column("text").to_pylist()])
         ids = [np.append(x, np.uint32(end_id)).astype("<u4") for x in ids]
         doc_ids = group.column("doc_id").to_pylist()
