@@ -256,7 +256,7 @@ def sample_qc_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     n_calls = (C.latest_calls(run.tables.meth_calls()).groupBy("source_sample")
                .agg(F.count(F.lit(1)).alias("n_calls")))
-    caps = V.coverage_caps(run.merged_sites).select("source_sample", "n_sites", "cap")
+    caps = V.coverage_caps(run.merged_checkpoint).select("source_sample", "n_sites", "cap")
     status = site_status_rows(run).groupBy("source_sample").agg(
         F.count(F.lit(1)).alias("n_listed"),
         *[F.count(F.when(F.col("status") == s, 1)).alias(f"n_{s}")

@@ -22,6 +22,7 @@ GROUPING_JOBS = [
     observations.coverage_depth_by_chromosome,
     observations.off_list_observations,
     deliveries.duplicate_call_report,
+    deliveries.latest_calls,
 ]
 
 
